@@ -50,21 +50,27 @@ def _offsets(counts: DataFrame, groups: Sequence[str], bucket: str,
 
 
 def bucketed_rank(df: DataFrame, groups: Sequence[str], bucket: Column,
-                  order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+                  order: Sequence[Column], rank_col: str = "rank",
+                  total_col: str | None = None) -> DataFrame:
     """Add the exact 1-based row number of each row within ``groups`` by ``order``.
 
     ``bucket`` must never decrease along ``order`` inside a group; group columns
     must be non-null. The result equals row_number() over the whole group.
+    With ``total_col`` the group's row count is added too, at no extra pass.
     """
     groups = list(groups)
     staged = df.withColumn("_bucket", bucket)
     counts = staged.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(counts, groups, "_bucket", ["_n"])
+    if total_col:
+        whole = Window.partitionBy(*groups)
+        offsets = offsets.join(counts.select(*groups, "_bucket", F.sum("_n").over(whole)
+                                             .alias(total_col)), groups + ["_bucket"])
     inner = Window.partitionBy(*groups, "_bucket").orderBy(*order)
-    ranked = staged.withColumn("_r", F.row_number().over(inner))
+    ranked = staged.withColumn("_row_in_bucket", F.row_number().over(inner))
     return (ranked.join(F.broadcast(offsets), groups + ["_bucket"])
-            .withColumn(rank_col, (F.col("_r") + F.col("_off__n")).cast("long"))
-            .drop("_r", "_off__n", "_bucket"))
+            .withColumn(rank_col, (F.col("_row_in_bucket") + F.col("_off__n")).cast("long"))
+            .drop("_row_in_bucket", "_off__n", "_bucket"))
 
 
 def bucketed_prefix_sums(df: DataFrame, groups: Sequence[str], bucket: Column,
