@@ -96,3 +96,20 @@ def bucketed_prefix_sums(df: DataFrame, groups: Sequence[str], bucket: Column,
         out = out.withColumn(f"{v}{suffix}", F.col(f"_in_{v}") + F.col(f"_off_{v}"))
     return out.drop("_bucket", *[f"_in_{v}" for v in value_cols],
                     *[f"_off_{v}" for v in value_cols])
+
+
+def range_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+               partitions: int | None = None) -> DataFrame:
+    """Exact global 1-based rank by ``order`` for keys with no usable prefix.
+
+    Range partitioning samples the keys and gives each partition one contiguous
+    key range, so the partition id is a monotone bucket. The partitioned rows are
+    checkpointed to the shared checkpoint folder to pin those ids before ranking.
+    """
+    from churnforge.session import work_root
+    spark = df.sparkSession
+    work_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    pinned = ranged.checkpoint(eager=True)
+    return bucketed_rank(pinned, [], F.col("_range"), order, rank_col).drop("_range")

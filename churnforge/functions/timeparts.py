@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
-_EPOCH = F.lit("1970-01-01").cast("date")
 
 
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     days = F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int")
-    return F.date_add(_EPOCH, days)
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
 def utc_month(ts: Column) -> Column:
