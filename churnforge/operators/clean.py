@@ -79,6 +79,6 @@ def parsed_extract(raw: DataFrame, keep: Sequence[str] = ("loaded_at",)) -> Data
     return raw.select(*parsed_columns(), *keep)
 
 
-def save_processed(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
+def save_processed(clean: DataFrame, path: str, mode: str = "error") -> None:
     """Write the cleaned customer table to the processed zone as Parquet."""
     clean.write.mode(mode).parquet(path)

@@ -34,7 +34,7 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
 
 def save_splits(splits: DataFrame, path: str) -> None:
     """Write each split as Parquet, partitioned by split."""
-    splits.write.mode("overwrite").partitionBy("split").parquet(path)
+    splits.write.mode("error").partitionBy("split").parquet(path)
 
 
 def assign_folds(spark: SparkSession, root: str) -> DataFrame:

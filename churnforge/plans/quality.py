@@ -53,7 +53,7 @@ def quality_gate(spark: SparkSession, root: str, report_path: str | None = None)
     """Write the report (when a path is given), then halt if an error rule failed."""
     report = quality_report(spark, root).cache()
     if report_path:
-        report.write.mode("overwrite").parquet(report_path)
+        report.write.mode("error").parquet(report_path)
     q.enforce(report)
     return report
 
