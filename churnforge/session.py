@@ -53,3 +53,11 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
