@@ -95,8 +95,6 @@ def _moment_rows(df: DataFrame, cols: Sequence[str], numeric: Sequence[str],
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"nn{i}"))
-        if approx:
-            aggs.append(F.approx_count_distinct(F.col(c), 0.01).alias(f"d{i}"))
         if c in numeric:
             x = F.col(c).cast("double")
             q = (F.percentile_approx(x, [0.25, 0.5, 0.75], 10000) if approx
@@ -114,7 +112,6 @@ def _moment_rows(df: DataFrame, cols: Sequence[str], numeric: Sequence[str],
             F.lit(c).alias("column_name"),
             F.col("rows").alias("rows"),
             (F.col("rows") - F.col(f"nn{i}")).alias("nulls"),
-            (F.col(f"d{i}") if approx else F.lit(None).cast("long")).alias("approx_distinct"),
             (F.col(f"mean{i}") if num else null_d).alias("mean"),
             (F.col(f"sd{i}") if num else null_d).alias("stddev"),
             (F.col(f"min{i}") if num else null_d).alias("min"),
@@ -133,7 +130,7 @@ def column_profile(df: DataFrame, cols: Sequence[str] = spec.CUSTOMER_COLUMNS,
     Quartiles are exact continuous percentiles, which hold a column's values in
     memory; ``approx_column_profile`` is the variant for very large tables.
     """
-    moments = _moment_rows(df, cols, numeric, approx=False).drop("approx_distinct")
+    moments = _moment_rows(df, cols, numeric, approx=False)
     freq = _value_frequencies(df, cols)
     top = (freq.groupBy("column_name")
            .agg(F.count(F.lit(1)).alias("distinct"),
@@ -149,14 +146,20 @@ def column_profile(df: DataFrame, cols: Sequence[str] = spec.CUSTOMER_COLUMNS,
 
 def approx_column_profile(df: DataFrame, cols: Sequence[str] = spec.CUSTOMER_COLUMNS,
                           numeric: Sequence[str] = PROFILE_NUMERIC) -> DataFrame:
-    """Single-pass profile with HyperLogLog distinct counts and sketch quartiles.
+    """Profile with HyperLogLog distinct counts and sketch quartiles.
 
-    No shuffle of values: one aggregation whose buffers are bounded in size,
-    so it scales with the table without holding any column in memory.
+    Moments and quartile sketches come from one aggregation; distinct counts
+    from one HyperLogLog per column over the long (column, value) form, so each
+    aggregation buffer stays small. Every buffer is bounded in size: no column
+    is ever held in memory, whatever the table size.
     """
-    return (_moment_rows(df, cols, numeric, approx=True)
+    moments = _moment_rows(df, cols, numeric, approx=True)
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
+    distinct = (df.select(F.inline(F.array(*pairs))).groupBy("column_name")
+                .agg(F.approx_count_distinct("value", 0.01).alias("distinct")))
+    return (moments.join(F.broadcast(distinct), "column_name", "left")
             .select("column_name", "rows", "nulls",
-                    F.col("approx_distinct").alias("distinct"),
+                    F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("distinct"),
                     "mean", "stddev", "min", "p25", "median", "p75", "max"))
 
 
