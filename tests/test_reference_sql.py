@@ -1,0 +1,41 @@
+"""Every job with reference SQL returns exactly what the SQL states, at sf0.01.
+
+The reference SQL is DuckDB over the raw tables; it is discovered from the
+``*_SQL`` constants that sit beside each job in ``churnforge.plans``.
+"""
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+
+import pytest
+
+import churnforge.plans
+from conftest import mismatches, rows_of, sql_rows
+
+
+def _cases():
+    out = []
+    for info in pkgutil.iter_modules(churnforge.plans.__path__):
+        mod = importlib.import_module(f"churnforge.plans.{info.name}")
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                job = attr[:-4].lower()
+                if callable(getattr(mod, job, None)):
+                    out.append(pytest.param(mod, job, getattr(mod, attr), id=job))
+    return out
+
+
+@pytest.mark.parametrize("module,job,sql", _cases())
+def test_job_matches_reference_sql(spark, data_dir, module, job, sql):
+    df = getattr(module, job)(spark, data_dir)
+    got = rows_of(df)
+    want = sql_rows(data_dir, sql, df.columns)
+    assert len(got) == len(want)
+    bad = mismatches(got, want)
+    assert not bad, bad[:3]
+
+
+def test_every_reference_is_discovered():
+    assert len(_cases()) >= 45
