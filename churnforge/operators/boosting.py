@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnforge.functions.ranking import score_bucket
 from churnforge.operators.evaluate import auc
 
 
@@ -42,7 +43,7 @@ def read_trees(spark: SparkSession, model_path: str) -> tuple[list[dict], np.nda
         feature = np.array([r["featureIndex"] for r in nodes])
         threshold = np.array([r["leftCategoriesOrThreshold"][0] if r["numCategories"] == -1
                               and r["leftCategoriesOrThreshold"] else np.nan for r in nodes])
-        categories = [np.array(r["leftCategoriesOrThreshold"] or [], dtype=float)
+        categories = [_categorical_rule(r["leftCategoriesOrThreshold"] or [], r["numCategories"])
                       if r["numCategories"] != -1 else None for r in nodes]
         is_cat = np.array([c is not None for c in categories])
         out.append(dict(n=n, left=left, right=right, feature=feature, threshold=threshold,
@@ -51,6 +52,20 @@ def read_trees(spark: SparkSession, model_path: str) -> tuple[list[dict], np.nda
     return out, np.array([w["weights"] for w in weights], dtype=float)
 
 
+def _categorical_rule(left: list, num_categories: int) -> tuple[np.ndarray, bool]:
+    """(categories, go_left_when_member) as MLlib applies a categorical split.
+
+    MLlib keeps the smaller side of the split: the left categories when they are
+    at most half, else the right ones; a value on neither side (an index unseen
+    in training) then goes left exactly when the kept side is the right one.
+    """
+    left_set = set(left)
+    if len(left_set) <= num_categories / 2:
+        return np.array(sorted(left_set), dtype=float), True
+    right = [c for c in range(num_categories) if float(c) not in left_set]
+    return np.array(right, dtype=float), False
+
+
 def _tree_predict(tree: dict, x: np.ndarray) -> np.ndarray:
     node = np.zeros(len(x), dtype=int)
     active = tree["left"][node] >= 0
@@ -64,7 +79,9 @@ def _tree_predict(tree: dict, x: np.ndarray) -> np.ndarray:
         cat_nodes = tree["is_cat"][cur]
         for c in np.unique(cur[cat_nodes]):
             here = cur == c
-            go_left[here] = np.isin(vals[here], tree["categories"][c])
+            members, left_side = tree["categories"][c]
+            inside = np.isin(vals[here], members)
+            go_left[here] = inside if left_side else ~inside
         node[idx] = np.where(go_left, tree["left"][cur], tree["right"][cur])
         active = tree["left"][node] >= 0
     return tree["prediction"][node]
@@ -90,10 +107,13 @@ def staged_auc(spark: SparkSession, model_path: str, rows: DataFrame, key: str =
     staged = (rows.select(key, F.col(label).cast("int").alias("label"),
                           vector_to_array(features).alias("_x"))
               .mapInPandas(_staged(trees, weights, key), f"{key} string, label int, margins array<double>"))
-    long = staged.select("label", F.posexplode("margins").alias("_i", "_m")).select(
-        (F.col("_i") + 1).cast("int").alias("round"), "label",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-2 * F.col("_m")))).alias("probability"))
-    return auc(long, ["round"]).select("round", F.col("auc").alias("validation_auc"))
+    long = staged.select("label", F.posexplode("margins").alias("_i", "margin")).select(
+        (F.col("_i") + 1).cast("int").alias("round"), "label", "margin")
+    # Rank on the margin itself: it orders rows exactly as the model does, while
+    # the probability can merge margins that differ only in their last bits.
+    bucket = lambda m: score_bucket(F.lit(1.0) / (F.lit(1.0) + F.exp(-2 * m)))
+    return auc(long, ["round"], prob="margin", bucket=bucket).select(
+        "round", F.col("auc").alias("validation_auc"))
 
 
 def stopping_round(aucs: list[float], patience: int = 50, min_delta: float = 0.001) -> tuple[int, bool]:

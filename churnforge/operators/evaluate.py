@@ -55,7 +55,7 @@ def classification_metrics(scored: DataFrame, by: Sequence[str], threshold: floa
 
 
 def score_table(scored: DataFrame, by: Sequence[str], label: str = "label",
-                prob: str = "probability") -> DataFrame:
+                prob: str = "probability", bucket=None) -> DataFrame:
     """One row per group and distinct score with positives and negatives below it.
 
     Adds group totals P and N (by window over the small per-group table).
@@ -64,20 +64,22 @@ def score_table(scored: DataFrame, by: Sequence[str], label: str = "label",
     staged = scored if by else scored.withColumn("_all", F.lit(0))
     g = staged.groupBy(*keys, prob).agg(F.count_if(F.col(label) == 1).alias("pos"),
                                         F.count_if(F.col(label) == 0).alias("neg"))
-    swept = bucketed_prefix_sums(g, keys, score_bucket(F.col(prob)), [F.col(prob)], ["pos", "neg"])
+    b = score_bucket(F.col(prob)) if bucket is None else bucket(F.col(prob))
+    swept = bucketed_prefix_sums(g, keys, b, [F.col(prob)], ["pos", "neg"])
     totals = g.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     joined = swept.join(totals, keys)
     return joined if by else joined.drop("_all")
 
 
 def auc(scored: DataFrame, by: Sequence[str], label: str = "label",
-        prob: str = "probability") -> DataFrame:
+        prob: str = "probability", bucket=None) -> DataFrame:
     """Positives, negatives and the tie-aware AUC (Mann-Whitney) per group.
 
     AUC = sum over distinct scores of pos * (negatives below + neg / 2) / (P * N),
     which equals the trapezoid area under the ROC curve; null for one class.
+    Scores outside [0, 1] (margins) need a ``bucket`` function monotone in them.
     """
-    t = score_table(scored, by, label, prob)
+    t = score_table(scored, by, label, prob, bucket)
     return (t.groupBy(*by)
             .agg(F.first("P").alias("positives"), F.first("N").alias("negatives"),
                  F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"))
