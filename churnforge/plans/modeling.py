@@ -320,3 +320,24 @@ def prepare_model_datasets(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "model_datasets")
     prepared.write.partitionBy("split").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def _oversampling_input(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows with filled inputs: numbers as doubles, categories as text."""
+    tr, _, _ = _splits(spark, root)
+    fills = encode.fit_fill_values(tr)
+    filled = fills.apply(tr.select(KEY, F.col("label").cast("int").alias("label"), *spec.SCORING_FIELDS))
+    return filled.select(KEY, "label", *[F.col(c).cast("double").alias(c) if c in spec.NUMERIC_FEATURES
+                                         else F.col(c).cast("string").alias(c) for c in spec.SCORING_FIELDS])
+
+
+def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows plus synthetic churners between each churner and its five nearest churners."""
+    from churnforge.operators.oversample import smote
+    return smote(_oversampling_input(spark, root), k=5)
+
+
+def adasyn_oversample(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows plus synthetic churners, more of them where churners sit among non-churners."""
+    from churnforge.operators.oversample import adasyn
+    return adasyn(_oversampling_input(spark, root), k=5)
