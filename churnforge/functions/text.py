@@ -65,3 +65,16 @@ def parse_fails(c: str | Column, pattern: str) -> Column:
 def safe_ratio(num: Column, den: Column, on_zero: float = 0.0) -> Column:
     """num / den, ``on_zero`` when den is 0, null when either is null."""
     return F.when(den == 0, F.lit(on_zero)).otherwise(num / den)
+
+
+def clean_text(c: str | Column, strip: bool = True, lower: bool = False,
+               special: bool = False) -> Column:
+    """Trim white space; optionally lower-case and turn runs of other characters into '_'."""
+    out = _col(c)
+    if strip:
+        out = trim_all(out)
+    if lower:
+        out = F.lower(out)
+    if special:
+        out = F.regexp_replace(out, r"[^\p{L}\p{N}]+", "_")
+    return out

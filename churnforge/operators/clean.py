@@ -82,3 +82,12 @@ def parsed_extract(raw: DataFrame, keep: Sequence[str] = ("loaded_at",)) -> Data
 def save_processed(clean: DataFrame, path: str, mode: str = "error") -> None:
     """Write the cleaned customer table to the processed zone as Parquet."""
     clean.write.mode(mode).parquet(path)
+
+
+def select_features(df: DataFrame, groups: Sequence[str] | None = None,
+                    key: str = spec.ID_COLUMN, target: str | None = spec.TARGET_COLUMN) -> DataFrame:
+    """Project the chosen feature groups, carrying the id as a key (never as a feature)."""
+    chosen = list(spec.FEATURE_GROUPS) if groups is None else list(groups)
+    cols = [c for g in chosen for c in spec.FEATURE_GROUPS[g]]
+    keep = [key] + cols + ([target] if target and target in df.columns else [])
+    return df.select(*keep)

@@ -122,6 +122,39 @@ def outlier_fences(train: DataFrame, score: DataFrame, cols: Sequence[str] = spe
                     F.coalesce("above", F.lit(0)).cast("long").alias("above")))
 
 
+def fit_fences(train: DataFrame, cols: Sequence[str] = spec.NUMERIC_FEATURES, method: str = "iqr",
+               k: float | None = None) -> dict:
+    """Outlier fences per column: IQR (k = 1.5) or mean +- k standard deviations (k = 3.0)."""
+    if method not in ("iqr", "zscore"):
+        raise ValueError(f"unknown outlier method {method}")
+    if method == "iqr":
+        k = 1.5 if k is None else k
+        rows = outlier_fences(train, train.limit(0), cols, k).collect()
+        return {r["column_name"]: (r["lower"], r["upper"]) for r in rows}
+    k = 3.0 if k is None else k
+    stats = train.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)],
+                      *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    return {c: (stats[f"m{i}"] - k * stats[f"s{i}"], stats[f"m{i}"] + k * stats[f"s{i}"])
+            for i, c in enumerate(cols) if stats[f"m{i}"] is not None}
+
+
+def apply_fences(df: DataFrame, fences: dict, action: str = "clip") -> DataFrame:
+    """Clip values to the fences, remove rows outside them, or leave them ('none').
+
+    Removing is for training data only; scoring must clip or leave.
+    """
+    if action == "clip":
+        return clip_columns(df, fences)
+    if action == "remove":
+        cond = F.lit(True)
+        for c, (lo, hi) in fences.items():
+            cond = cond & (F.col(c).isNull() | F.col(c).between(lo, hi))
+        return df.where(cond)
+    if action == "none":
+        return df
+    raise ValueError(f"unknown outlier action {action}")
+
+
 def clip_columns(df: DataFrame, bounds: dict) -> DataFrame:
     """Clip each column to its (lower, upper) fences; nulls stay null."""
     out = []

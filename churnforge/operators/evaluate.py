@@ -206,3 +206,16 @@ def fold_summary(scored: DataFrame, model: str = "model_name", fold: str = "fold
         F.count(F.lit(1)).alias("folds"), F.avg("auc").alias("mean_auc"),
         F.stddev_pop("auc").alias("std_auc"), F.min("auc").alias("min_auc"),
         F.max("auc").alias("max_auc"))
+
+
+def change_from_baseline(metrics: DataFrame, period: str, by: Sequence[str],
+                         cols: Sequence[str] = ("auc", "precision", "recall", "flagged_share")) -> DataFrame:
+    """Each metric's change from the group's first period.
+
+    The first period per group is found with a min over (period, metrics)
+    structs, which Spark combines map-side.
+    """
+    first = metrics.groupBy(*by).agg(F.min(F.struct(period, *cols)).alias("_b"))
+    joined = metrics.join(first, list(by))
+    return joined.select(*metrics.columns,
+                         *[(F.col(c) - F.col(f"_b.{c}")).alias(f"{c}_change") for c in cols])

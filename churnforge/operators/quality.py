@@ -31,6 +31,32 @@ def _parsed(c: str) -> Column:
     return parse_int(n) if c in spec.INT_COLUMNS else parse_double(n)
 
 
+def check_shape(df: DataFrame, columns: Sequence[str] = spec.CUSTOMER_COLUMNS,
+                allowed_extra: Sequence[str] = ("source_file", "loaded_at"), check_order: bool = False,
+                expected_rows: int | None = None, expected_columns: int | None = None) -> DataFrame:
+    """Missing and extra columns, optional order and expected counts, as report rows.
+
+    Only ``expected_rows`` needs a pass over the data (a count); the rest reads
+    the schema.
+    """
+    present = list(df.columns)
+    missing = [c for c in columns if c not in present]
+    extra = [c for c in present if c not in columns and c not in allowed_extra]
+    rows = [("missing_columns", float(len(missing)), ", ".join(missing) or None),
+            ("extra_columns", float(len(extra)), ", ".join(extra) or None)]
+    if check_order:
+        ordered = [c for c in present if c in columns] == [c for c in columns if c in present]
+        rows.append(("column_order", 0.0 if ordered else 1.0, None))
+    if expected_columns is not None:
+        n = len([c for c in present if c not in allowed_extra])
+        rows.append(("column_count", float(n - expected_columns), str(n)))
+    if expected_rows is not None:
+        n = df.count()
+        rows.append(("row_count", float(n - expected_rows), str(n)))
+    out = df.sparkSession.createDataFrame(rows, "check string, observed double, detail string")
+    return out.withColumn("passed", F.col("observed") == 0)
+
+
 def type_parse_failures(raw: DataFrame,
                         cols: Sequence[str] = spec.INT_COLUMNS + spec.DOUBLE_COLUMNS) -> DataFrame:
     """Per numeric column: non-null values and those that fail to parse."""

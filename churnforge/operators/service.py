@@ -82,3 +82,10 @@ def alerts(metrics: DataFrame, rules: dict = ALERT_RULES,
                               threshold.alias("threshold"), level.alias("severity")))
     return (metrics.select(*keys, F.inline(F.array(*cells)))
             .where(F.col("severity").isNotNull()))
+
+
+def drift_alerts(drift: DataFrame, keys: tuple = ("month",), threshold: float = 0.2) -> DataFrame:
+    """Prediction-shift warnings: one warning row per period whose PSI exceeds the threshold."""
+    return (drift.where(F.col("psi") > threshold)
+            .select(*keys, F.lit("prediction_psi").alias("metric"), F.col("psi").alias("observed"),
+                    F.lit(threshold).alias("threshold"), F.lit("warning").alias("severity")))

@@ -8,6 +8,9 @@ for them.
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +52,32 @@ def fetch_plan(manifest: DataFrame, landing: DataFrame, landing_root: str = DEFA
     return planned.join(landed, "dest", "left_anti").select("dataset", "url", "dest")
 
 
-def file_checksums(landing: DataFrame) -> DataFrame:
-    """Lower-case hex SHA-256 of every landed file."""
-    return landing.select("path", F.sha2(F.col("content"), 256).alias("sha256"))
+def digest(content: Column, algorithm: str = "sha256") -> Column:
+    """Lower-case hex digest of binary content.
+
+    SHA-2 variants, SHA-1 and MD5 are built-in expressions; any other
+    ``hashlib`` algorithm runs in an Arrow-batched pandas UDF.
+    """
+    algorithm = algorithm.lower()
+    sha2_bits = {"sha224": 224, "sha256": 256, "sha384": 384, "sha512": 512}
+    if algorithm in sha2_bits:
+        return F.sha2(content, sha2_bits[algorithm])
+    if algorithm == "sha1":
+        return F.sha1(content)
+    if algorithm == "md5":
+        return F.md5(content)
+    hashlib.new(algorithm)
+
+    @F.pandas_udf("string")
+    def _hash(blobs: pd.Series) -> pd.Series:
+        return blobs.map(lambda b: None if b is None else hashlib.new(algorithm, bytes(b)).hexdigest())
+
+    return _hash(content)
+
+
+def file_checksums(landing: DataFrame, algorithm: str = "sha256") -> DataFrame:
+    """Lower-case hex digest of every landed file (column named after the algorithm)."""
+    return landing.select("path", digest(F.col("content"), algorithm).alias(algorithm.lower()))
 
 
 def list_csv_files(landing: DataFrame, suffix: str = ".csv") -> DataFrame:

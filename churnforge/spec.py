@@ -94,3 +94,12 @@ SPLIT_SEED = 42
 PROMOTION_FLOORS = {"auc": 0.85, "recall": 0.60, "precision": 0.65}
 ACCURACY_TARGET = 0.80
 BRIER_TARGET = 0.20
+
+# Feature groups of the customer table.
+FEATURE_GROUPS = {
+    "demographic": ("gender", "SeniorCitizen", "Partner", "Dependents"),
+    "account": ("tenure", "Contract", "PaperlessBilling", "PaymentMethod", "MonthlyCharges",
+                "TotalCharges"),
+    "service": ("PhoneService", "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup",
+                "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies"),
+}
