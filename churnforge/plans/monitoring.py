@@ -161,3 +161,13 @@ cells AS (
     CAST(CASE WHEN validation_failure_rate > 0.005 THEN 0.005 END AS DOUBLE),
     CASE WHEN validation_failure_rate > 0.005 THEN 'warning' END FROM m)
 SELECT * FROM cells WHERE severity IS NOT NULL"""
+
+
+def model_performance_change(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly deployed-model quality with each metric's change since the version's first month."""
+    return evaluate.change_from_baseline(monitor_model_performance(spark, root), "month", ["model_version"])
+
+
+def prediction_shift_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Warning rows for months whose logged score distribution shifted (PSI above 0.2)."""
+    return service.drift_alerts(prediction_drift(spark, root))
