@@ -113,12 +113,20 @@ def score_bin(p: Column, bins: int = 10) -> Column:
 
 def prediction_drift(predictions: DataFrame, baseline_month: str, prob: str = "churn_probability",
                      time_col: str = "scored_at") -> DataFrame:
-    """Monthly PSI of the score distribution against the baseline month."""
-    staged = predictions.select(utc_month(F.col(time_col)).alias("month"),
-                                F.lit("score").alias("feature"), score_bin(F.col(prob)).alias("bin"))
-    monthly = shares(staged, ["month"])
-    base = monthly.where(F.col("month") == F.lit(baseline_month).cast("date")) \
-        .select("feature", "bin", "share")
-    rows = staged.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
-    out = psi(monthly, base, ["month"]).join(rows, "month")
-    return out.select("month", "rows", "psi", (F.col("psi") > DRIFT_THRESHOLD).alias("drifted"))
+    """Monthly PSI of the score distribution against the baseline month.
+
+    The predictions are reduced once to counts per (month, bin); shares, the
+    baseline and the row counts all derive from that small table, so the log is
+    scanned and shuffled once.
+    """
+    counts = (predictions.select(utc_month(F.col(time_col)).alias("month"), score_bin(F.col(prob)).alias("bin"))
+              .groupBy("month", "bin").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("feature", F.lit("score")))
+    per_month = Window.partitionBy("month")
+    monthly = counts.select("month", "feature", "bin", (F.col("_n") / F.sum("_n").over(per_month)).alias("share"),
+                            F.sum("_n").over(per_month).alias("rows"))
+    base = monthly.where(F.col("month") == F.lit(baseline_month).cast("date")).select("feature", "bin", "share")
+    rows = monthly.select("month", "rows").distinct()
+    out = psi(monthly.select("month", "feature", "bin", "share"), base, ["month"]).join(rows, "month")
+    return out.select("month", F.col("rows").cast("long"), "psi",
+                      (F.col("psi") > DRIFT_THRESHOLD).alias("drifted"))

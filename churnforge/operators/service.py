@@ -22,9 +22,17 @@ def endpoint(path: Column) -> Column:
             .otherwise(base))
 
 
-def distinct_lines(log: DataFrame) -> DataFrame:
-    """Exact repeated lines count once."""
-    return log.dropDuplicates()
+def distinct_lines(log: DataFrame, text_col: str = "message") -> DataFrame:
+    """Exact repeated lines count once.
+
+    Lines are compared on every column, the free-text message by its SHA-256,
+    so the shuffle carries a 64-character digest instead of long tracebacks.
+    The message itself is not kept.
+    """
+    if text_col not in log.columns:
+        return log.dropDuplicates()
+    others = [c for c in log.columns if c != text_col]
+    return log.select(*others, F.sha2(F.col(text_col), 256).alias("_text_digest")).dropDuplicates()
 
 
 def _latency() -> Column:

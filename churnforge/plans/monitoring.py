@@ -19,14 +19,26 @@ def dedupe_prediction_log(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_predictions(read_table(spark, root, "prediction_log"))
 
 
+def _predictions(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """One row per prediction id with only the named columns.
+
+    Rows sharing a prediction id are identical copies, so de-duplicating the
+    projection equals projecting the de-duplicated log, and the scan reads only
+    these columns (not the top-feature arrays).
+    """
+    return dedupe_predictions(read_table(spark, root, "prediction_log").select("prediction_id", *cols))
+
+
 def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
     """Monthly PSI of logged churn scores against the first month."""
-    return drift.prediction_drift(dedupe_prediction_log(spark, root), PREDICTION_BASELINE_MONTH)
+    return drift.prediction_drift(_predictions(spark, root, "scored_at", "churn_probability"),
+                                  PREDICTION_BASELINE_MONTH)
 
 
 def prediction_outcome_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Daily predictions, flagged share, mean score and customers per model version."""
-    p = dedupe_prediction_log(spark, root)
+    p = _predictions(spark, root, "scored_at", "model_version", "churn_prediction", "churn_probability",
+                     "customerID")
     return (p.groupBy(utc_day(F.col("scored_at")).alias("day"), "model_version")
             .agg(F.count(F.lit(1)).alias("predictions"),
                  F.count_if(F.col("churn_prediction")).alias("flagged"),
@@ -44,7 +56,8 @@ def monitor_model_performance(spark: SparkSession, root: str) -> DataFrame:
     prediction (a max over a struct, so a constantly scored customer collapses
     map-side before the join to labels).
     """
-    p = dedupe_prediction_log(spark, root).where(F.col("customerID").isNotNull())
+    p = _predictions(spark, root, "customerID", "scored_at", "model_version", "churn_probability",
+                     "churn_prediction").where(F.col("customerID").isNotNull())
     latest = (p.groupBy(utc_month(F.col("scored_at")).alias("month"), "model_version", "customerID")
               .agg(F.max(F.struct("scored_at", "prediction_id", "churn_probability",
                                   "churn_prediction")).alias("b"))
