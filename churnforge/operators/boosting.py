@@ -30,7 +30,7 @@ def read_trees(spark: SparkSession, model_path: str) -> tuple[list[dict], np.nda
     rows = data.select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild",
                        "nodeData.rightChild", "nodeData.split.featureIndex",
                        "nodeData.split.leftCategoriesOrThreshold",
-                       "nodeData.split.numCategories").collect()
+                       "nodeData.split.numCategories", "nodeData.impurityStats").collect()
     trees: dict = {}
     for r in rows:
         trees.setdefault(r["treeID"], []).append(r)
@@ -48,7 +48,8 @@ def read_trees(spark: SparkSession, model_path: str) -> tuple[list[dict], np.nda
         is_cat = np.array([c is not None for c in categories])
         out.append(dict(n=n, left=left, right=right, feature=feature, threshold=threshold,
                         categories=categories, is_cat=is_cat,
-                        prediction=np.array([r["prediction"] for r in nodes])))
+                        prediction=np.array([r["prediction"] for r in nodes]),
+                        stats=[np.array(r["impurityStats"], dtype=float) for r in nodes]))
     return out, np.array([w["weights"] for w in weights], dtype=float)
 
 
@@ -66,6 +67,16 @@ def _categorical_rule(left: list, num_categories: int) -> tuple[np.ndarray, bool
     return np.array(right, dtype=float), False
 
 
+def go_left(tree: dict, node: int, vals: np.ndarray) -> np.ndarray:
+    """Whether rows with these feature values take the left branch at a split node."""
+    cat = tree["categories"][node]
+    if cat is None:
+        return vals <= tree["threshold"][node]
+    members, left_side = cat
+    inside = np.isin(vals, members)
+    return inside if left_side else ~inside
+
+
 def _tree_predict(tree: dict, x: np.ndarray) -> np.ndarray:
     node = np.zeros(len(x), dtype=int)
     active = tree["left"][node] >= 0

@@ -341,3 +341,27 @@ def adasyn_oversample(spark: SparkSession, root: str) -> DataFrame:
     """Training rows plus synthetic churners, more of them where churners sit among non-churners."""
     from churnforge.operators.oversample import adasyn
     return adasyn(_oversampling_input(spark, root), k=5)
+
+
+def explain_boosted_model(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """TreeSHAP explanations of the boosted candidate for every test customer.
+
+    The model (default preset, early-stopped on the validation rows) is saved;
+    its trees are read back and explained in log-odds. Output: customerID,
+    churn_probability, base_value and the k strongest signed source features.
+    """
+    from churnforge.operators.boosting import read_trees
+    from churnforge.operators.linear import top_contributions
+    from churnforge.operators.treeshap import explain_trees
+    tr, va, te = _splits(spark, root)
+    bundle = fit_boosted(tr, va)
+    folder = _saved(spark, "explained_boosted", bundle)
+    trees, weights = read_trees(spark, f"{folder}/model/stages/{len(bundle.model.stages) - 1}_"
+                                       f"{bundle.model.stages[-1].uid}")
+    feats = PipelineModel(stages=bundle.model.stages[:-1]).transform(te)
+    names = bundle.metadata["features"]
+    shap = explain_trees(feats, trees, weights, "boosted", names, KEY)
+    probs = _scored(bundle, te).select(KEY, F.col("probability").alias("churn_probability"))
+    return (shap.join(probs, KEY)
+            .select(KEY, "churn_probability", "base_value",
+                    top_contributions(F.col("contributions"), k).alias("top_features")))
