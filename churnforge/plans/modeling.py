@@ -7,6 +7,7 @@ shared work root.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import random
@@ -181,62 +182,120 @@ def train_churn_model(spark: SparkSession, root: str) -> DataFrame:
     return test_scores.withColumn("model_name", F.lit(chosen))
 
 
-def hyperparameter_search(spark: SparkSession, root: str, n_trials: int = 100, method: str = "random",
-                          timeout: float = 3600.0, patience: int = 20, seed: int = 42,
-                          parallelism: int = 4) -> DataFrame:
-    """Seeded random (or grid) search of the logistic candidate's C on validation AUC.
+# Search spaces per candidate: ("log", lo, hi) log-uniform, ("int", lo, hi) uniform
+# integers, or a list of choices.
+SEARCH_SPACES = {
+    "logistic_regression": {"C": ("log", 1e-3, 1e2)},
+    "random_forest": {"numTrees": [50, 100, 200, 300], "maxDepth": [6, 10, 16],
+                      "minInstancesPerNode": [1, 2, 5]},
+    "boosted_trees": {"maxIter": [50, 100, 200], "maxDepth": [3, 5, 6], "stepSize": ("log", 0.02, 0.2)},
+}
 
-    Transforms are fitted once on the training rows; every trial is a
-    distributed fit on the cached, assembled rows. Trials run ``parallelism`` at
-    a time, stop at ``n_trials``, after ``timeout`` seconds, or after
-    ``patience`` trials without a better feasible AUC. Trials failing the
-    recall or precision floor at their F1-best threshold are flagged infeasible
-    and ranked after the feasible ones.
+
+def _draw(space: dict, rng: random.Random) -> dict:
+    out = {}
+    for name, dom in space.items():
+        if isinstance(dom, list):
+            out[name] = rng.choice(dom)
+        elif dom[0] == "log":
+            out[name] = 10 ** rng.uniform(math.log10(dom[1]), math.log10(dom[2]))
+        else:
+            out[name] = rng.randint(dom[1], dom[2])
+    return out
+
+
+def _grid(space: dict) -> list[dict]:
+    axes = []
+    for name, dom in space.items():
+        if isinstance(dom, list):
+            axes.append([(name, v) for v in dom])
+        elif dom[0] == "log":
+            lo, hi = math.log10(dom[1]), math.log10(dom[2])
+            axes.append([(name, 10 ** (lo + (hi - lo) * i / 4)) for i in range(5)])
+        else:
+            axes.append([(name, v) for v in range(dom[1], dom[2] + 1)])
+    return [dict(c) for c in itertools.product(*axes)]
+
+
+def search(spark: SparkSession, root: str, candidate: str, n_trials: int = 100, method: str = "random",
+           timeout: float = 3600.0, patience: int = 20, seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """Grid or seeded random search of one candidate, maximising validation AUC under the floors.
+
+    Transforms are fitted once on the training rows and the assembled rows are
+    cached; each trial is a distributed MLlib fit. Trials run ``parallelism`` at a
+    time and stop at ``n_trials``, after ``timeout`` seconds, or after
+    ``patience`` trials without a better feasible AUC. A trial is feasible when
+    its F1-best threshold meets the recall and precision floors; infeasible
+    trials rank after feasible ones.
     """
     tr, va, _ = _splits(spark, root)
-    tf = train.fit_transforms(tr, "linear")
+    family = "linear" if candidate == "logistic_regression" else "tree"
+    tf = train.fit_transforms(tr, family)
     prep = PipelineModel(stages=[SQLTransformer(statement=tf.statement()),
                                  VectorAssembler(inputCols=tf.feature_names(), outputCol="features")])
-    tr_x = train.with_weights(prep.transform(tr).withColumn("label", F.col("label").cast("double"))) \
-        .select(KEY, "label", "weight", "features").cache()
+    tr_x = train.right_sized(train.with_weights(
+        prep.transform(tr).withColumn("label", F.col("label").cast("double"))).select(KEY, "label", "weight", "features"))
     va_x = prep.transform(va).select(KEY, F.col("label").cast("int").alias("label"), "features").cache()
     n = float(tr_x.count())
     va_x.count()
+    space = SEARCH_SPACES[candidate]
     if method == "grid":
-        grid = [10 ** e for e in (-3, -2, -1, 0, 1, 2)]
-        trials = grid[:n_trials]
+        trials = _grid(space)[:n_trials]
     else:
         rng = random.Random(seed)
-        trials = [10 ** rng.uniform(-3, 2) for _ in range(n_trials)]
-
-    def run(i_c):
-        i, c = i_c
-        model = train.logistic(n, c).fit(tr_x)
-        scored = model.transform(va_x).select(
-            "label", vector_to_array("probability")[1].alias("probability"))
+        trials = [_draw(space, rng) for _ in range(n_trials)]
+
+    def estimator(params: dict):
+        if candidate == "logistic_regression":
+            return train.logistic(n, params["C"])
+        if candidate == "random_forest":
+            return train.forest(num_trees=params["numTrees"], max_depth=params["maxDepth"],
+                                min_leaf=params["minInstancesPerNode"])
+        return train.boosted("default", maxIter=params["maxIter"], maxDepth=params["maxDepth"],
+                             stepSize=params["stepSize"])
+
+    def run(item):
+        i, params = item
+        model = estimator(params).fit(tr_x)
+        scored = model.transform(va_x).select("label", vector_to_array("probability")[1].alias("probability"))
         a = evaluate.auc(scored, []).first()["auc"]
         t = evaluate.tune_threshold(scored, [], spec.PROMOTION_FLOORS["recall"],
                                     spec.PROMOTION_FLOORS["precision"]).first()
-        return dict(trial=i, params=json.dumps({"C": c}), auc=a, threshold=t["threshold"],
+        return dict(candidate=candidate, trial=i, params=json.dumps(params), auc=a, threshold=t["threshold"],
                     recall=t["recall"], precision=t["precision"], feasible=bool(t["feasible"]))
 
     results, best, since, start = [], -math.inf, 0, time.time()
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for lo in range(0, len(trials), parallelism):
-            batch = list(enumerate(trials))[lo:lo + parallelism]
-            for r in pool.map(run, batch):
+            for r in pool.map(run, list(enumerate(trials))[lo:lo + parallelism]):
                 results.append(r)
                 score = r["auc"] if (r["feasible"] and r["auc"] is not None) else -math.inf
-                if score > best:
-                    best, since = score, 0
-                else:
-                    since += 1
+                best, since = (score, 0) if score > best else (best, since + 1)
             if since >= patience or time.time() - start > timeout:
                 break
-    df = spark.createDataFrame(results, "trial int, params string, auc double, threshold double, "
-                                        "recall double, precision double, feasible boolean")
-    w = Window.orderBy(F.col("feasible").desc(), F.col("auc").desc_nulls_last(), F.col("trial"))
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+    return spark.createDataFrame(results, TRIALS_SCHEMA)
+
+
+TRIALS_SCHEMA = ("candidate string, trial int, params string, auc double, threshold double, "
+                 "recall double, precision double, feasible boolean")
+
+
+def hyperparameter_search(spark: SparkSession, root: str, trials_per_candidate: int = 6,
+                          timeout_per_candidate: float = 240.0, method: str = "random") -> DataFrame:
+    """Search every candidate's space within a trial and time budget; all trials, ranked.
+
+    rank orders trials within their candidate: feasible first, then AUC, then
+    trial number. ``best`` marks each candidate's top trial.
+    """
+    out = None
+    for candidate in SEARCH_SPACES:
+        part = search(spark, root, candidate, n_trials=trials_per_candidate, method=method,
+                      timeout=timeout_per_candidate)
+        out = part if out is None else out.unionByName(part)
+    w = Window.partitionBy("candidate").orderBy(F.col("feasible").desc(), F.col("auc").desc_nulls_last(),
+                                                F.col("trial"))
+    ranked = out.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.withColumn("best", F.col("rank") == 1)
 
 
 SELECTION_FEATURES = tuple(spec.SCORING_FIELDS) + FEATURE_COLUMNS
