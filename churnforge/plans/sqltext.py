@@ -1,7 +1,7 @@
-"""DuckDB SQL fragments used by the reference SQL that documents each job.
+"""DuckDB SQL fragments for the result SQL that documents each job.
 
-The reference SQL states a job's result declaratively over the raw tables and
-is what the tests compare the Spark jobs against.
+A job's result SQL states its output declaratively over the raw tables; the
+tests compare the Spark job against it.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
-"""Every job with reference SQL returns exactly what the SQL states, at sf0.01.
+"""Every job with result SQL returns exactly what the SQL states, at sf0.01.
 
-The reference SQL is DuckDB over the raw tables; it is discovered from the
+The result SQL is DuckDB over the raw tables; it is discovered from the
 ``*_SQL`` constants that sit beside each job in ``churnforge.plans``.
 """
 
@@ -28,7 +28,7 @@ def _cases():
 
 
 @pytest.mark.parametrize("module,job,sql", _cases())
-def test_job_matches_reference_sql(spark, data_dir, module, job, sql):
+def test_job_matches_result_sql(spark, data_dir, module, job, sql):
     df = getattr(module, job)(spark, data_dir)
     got = rows_of(df)
     want = sql_rows(data_dir, sql, df.columns)
@@ -37,5 +37,5 @@ def test_job_matches_reference_sql(spark, data_dir, module, job, sql):
     assert not bad, bad[:3]
 
 
-def test_every_reference_is_discovered():
+def test_every_result_sql_is_discovered():
     assert len(_cases()) >= 45
