@@ -236,6 +236,36 @@ def fit_vocabulary(train: DataFrame, cols: Sequence[str] = spec.CATEGORICAL_FEAT
     return Vocabulary({c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in found.items()})
 
 
+def fit_categories(train: DataFrame, cols: Sequence[str] = spec.CATEGORICAL_FEATURES,
+                   max_levels: int = MAX_VOCABULARY) -> tuple[Vocabulary, dict]:
+    """Vocabulary and most frequent value per column from one frequency pass.
+
+    The (column, value) counts are aggregated on the executors; at most
+    ``max_levels`` + 1 of them are fetched, so an unexpectedly wide column fails
+    fast instead of flooding the driver. Mode ties go to the smallest text.
+    """
+    freq = _long_values(train, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    rows = freq.limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        raise ValueError(f"vocabulary exceeds the limit of {max_levels} levels")
+    levels: dict = {c: [] for c in cols}
+    best: dict = {}
+    for r in rows:
+        c, v, n = r["column_name"], r["value"], r["n"]
+        levels[c].append(v)
+        key = (-n, v.encode("utf-8"))
+        if c not in best or key < best[c][0]:
+            best[c] = (key, v)
+    vocab = Vocabulary({c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in levels.items()})
+    return vocab, {c: (best[c][1] if c in best else None) for c in cols}
+
+
+def fit_medians(train: DataFrame, cols: Sequence[str] = spec.NUMERIC_FEATURES) -> dict:
+    """Exact continuous median per numeric column (null when a column has no value)."""
+    row = train.agg(*[F.median(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    return {c: row[f"m{i}"] for i, c in enumerate(cols)}
+
+
 @dataclass(frozen=True)
 class ScalerStats:
     """Centre and spread per numeric column; scaled = (x - center) / scale."""
