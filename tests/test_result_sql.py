@@ -1,4 +1,5 @@
-"""Every job with result SQL returns exactly what the SQL states, at sf0.01.
+"""Every job with result SQL returns exactly what the SQL states, at sf0.01 and
+on the small tables with nulls, repeated rows and repeated keys.
 
 The result SQL is DuckDB over the raw tables; it is discovered from the
 ``*_SQL`` constants that sit beside each job in ``churnforge.plans``.
@@ -7,6 +8,7 @@ The result SQL is DuckDB over the raw tables; it is discovered from the
 from __future__ import annotations
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -27,11 +29,13 @@ def _cases():
     return out
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,job,sql", _cases())
-def test_job_matches_result_sql(spark, data_dir, module, job, sql):
-    df = getattr(module, job)(spark, data_dir)
+def test_job_matches_result_sql(spark, module, job, sql, tables):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    df = getattr(module, job)(spark, root)
     got = rows_of(df)
-    want = sql_rows(data_dir, sql, df.columns)
+    want = sql_rows(root, sql, df.columns)
     assert len(got) == len(want)
     bad = mismatches(got, want)
     assert not bad, bad[:3]
