@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnforge.llm import lexicon, packing, sharding
+from churnforge.llm import jaccard, lexicon, packing, sharding
 from churnforge.session import read_table
 
 
@@ -36,3 +36,8 @@ def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with the group of near copies that each belongs to."""
+    return jaccard.near_duplicate_groups(read_table(spark, root, "documents"))
