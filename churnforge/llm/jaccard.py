@@ -29,7 +29,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 MARGIN = 20  # one in so many shingles is added to the shortest prefix that suffices
 FREQUENT_SHINGLES = 500_000
-GROUP_NODES = 20_000
+GROUP_SHINGLES = 4_000_000
+BROADCAST_NODES = 1_000_000
 SKIP_WEIGHT = 0.1
 
 
@@ -65,13 +66,14 @@ def _prefix(sizes: np.ndarray) -> np.ndarray:
 
 def _sets(docs: DataFrame, kind: str) -> DataFrame:
     """kind "size": doc_id, n_shingles and node of each row. "first": node, n_shingles and
-    shingle for the first shingles in hash order. "all": node and its whole set, for rows
-    whose text still has the node that the column ``node`` names."""
+    shingle for the first shingles in hash order. "all": node and its whole set, once in each
+    partition, for rows whose text has the node that the column ``node`` names."""
     schema = {"size": "doc_id bigint, n_shingles bigint, node bigint",
               "first": "node bigint, n_shingles bigint, shingle bigint",
               "all": "node bigint, shingles array<bigint>"}[kind]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()
         for batch in batches:
             for rows, data, offsets in slices(batch):
                 shingles, sizes = shingle_sets(data, offsets)
@@ -88,7 +90,9 @@ def _sets(docs: DataFrame, kind: str) -> DataFrame:
                 else:
                     sets = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), shingles.view(np.int64))
                     table = pa.RecordBatch.from_arrays([pa.array(node), sets], ["node", "shingles"])
-                    yield table.filter(pa.array(node == rows.column("node").to_numpy()))
+                    wanted = [n == w and not (n in given or given.add(n))
+                              for n, w in zip(node.tolist(), rows.column("node").to_pylist())]
+                    yield table.filter(pa.array(wanted, pa.bool_()))
                     continue
                 yield pa.RecordBatch.from_arrays(columns, schema.replace(" bigint", "").split(", "))
 
@@ -99,13 +103,16 @@ def search_links(nodes: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> li
     """Links that connect all sets whose overlap is at least PERCENT of their union: a
     spanning forest of them. ``values`` has the sets end to end, each without repeats."""
     order = np.argsort(sizes, kind="stable")
-    place = np.empty(len(sizes), np.int64)
+    place = np.empty(len(sizes), np.int32)
     place[order] = np.arange(len(sizes))
     owner = np.repeat(place, sizes)
     by_value = np.lexsort((owner, values))
-    lists, inside = owner[by_value], np.unique(values, return_inverse=True)[1]
-    stop = np.cumsum(np.bincount(inside))
-    start = np.concatenate(([0], stop))[:-1]
+    lists, values = owner[by_value], values[by_value]
+    start = np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+    stop = np.append(start[1:], len(values))
+    inside = owner  # from here on, the number of each shingle's list
+    inside[by_value] = np.repeat(np.arange(len(start), dtype=np.int32), stop - start)
+    del by_value, values
     first = np.cumsum(sizes) - sizes
     size = sizes[order]
     parent = np.arange(len(size))
@@ -145,9 +152,11 @@ def search_links(nodes: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> li
 
 
 def _links_in_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Search each group's sets. A group of over GROUP_NODES nodes is cut into blocks and every
-    two of its blocks are searched together, so it takes no task more memory than others."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_NODES).cast("int").alias("blocks"))
+    """Search each group's sets. A group of over GROUP_SHINGLES shingles is cut into blocks and
+    every two of its blocks are searched together, so no task needs more memory than others."""
+    groups = groups.join(sets.select("node", F.size("shingles").alias("n")), "node")
+    blocks = F.when(F.sum("n") > GROUP_SHINGLES, F.ceil(2 * F.sum("n") / GROUP_SHINGLES)).otherwise(1)
+    sizes = groups.groupBy("component").agg(blocks.cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = groups.join(sizes, "component").withColumn("own", block).withColumn(
         "other", F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), b -> b <> own))")))
@@ -186,8 +195,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     enough = F.expr(f"1 + (n_shingles * {PERCENT} div 100) div {MARGIN}")
     hopeful = entries.join(shared, "shingle").groupBy("node", "n_shingles").count().where(F.col("count") >= enough)
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = nodes.join(hopeful.select("node"), "node")
-    sets = stored(_sets(docs.join(chosen, "doc_id"), "all").dropDuplicates(["node"]), "sets")
+    chosen = stored(nodes.join(hopeful, "node").select("node", F.col("doc_id").alias("chosen_id")), "chosen")
+    if chosen.count() <= BROADCAST_NODES:
+        chosen = F.broadcast(chosen)
+    sets = stored(_sets(docs.join(chosen, F.expr("doc_id <=> chosen_id")), "all"), "sets")
 
     counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
