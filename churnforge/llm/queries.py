@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnforge.llm import jaccard, lexicon, packing, sharding
+from churnforge.llm import jaccard, lexicon, linequality, packing, repeats, rules, sharding
 from churnforge.session import read_table
 
 
@@ -41,3 +41,28 @@ def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """All documents with the group of near copies that each belongs to."""
     return jaccard.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of all documents without passages of 35 words that occur elsewhere."""
+    kept = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def judge_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and verdicts of the quality rules for all documents."""
+    return rules.apply_rules(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def score_line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of all documents, learned from two thirds of the labels."""
+    labels = read_table(spark, root, "labels").where(_fold(3) != 1)
+    scored = linequality.score_quality(read_table(spark, root, "documents"), labels)
+    return scored.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
