@@ -14,6 +14,7 @@ Two documents link when their shingle sets overlap in at least 80 % of their uni
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.llm.components import connected_components
+from churnforge.llm.rows import broadcast_if_small
 from churnforge.llm.textbuffers import _WORD_BASE, LOWER, Words, _span_hashes, mix, slices
 from churnforge.session import run_folder
 
@@ -30,7 +32,7 @@ PERCENT = 80
 MARGIN = 20  # one in so many shingles is added to the shortest prefix that suffices
 FREQUENT_SHINGLES = 500_000
 GROUP_SHINGLES = 4_000_000
-BROADCAST_NODES = 1_000_000
+SIZE_BAND = 1.26
 SKIP_WEIGHT = 0.1
 
 
@@ -195,9 +197,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     enough = F.expr(f"1 + (n_shingles * {PERCENT} div 100) div {MARGIN}")
     hopeful = entries.join(shared, "shingle").groupBy("node", "n_shingles").count().where(F.col("count") >= enough)
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = stored(nodes.join(hopeful, "node").select("node", F.col("doc_id").alias("chosen_id")), "chosen")
-    if chosen.count() <= BROADCAST_NODES:
-        chosen = F.broadcast(chosen)
+    chosen = broadcast_if_small(nodes.join(hopeful, "node").select("node", F.col("doc_id").alias("chosen_id")))
     sets = stored(_sets(docs.join(chosen, F.expr("doc_id <=> chosen_id")), "all"), "sets")
 
     counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
@@ -222,9 +222,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                                              ["node", "shingle"])
 
     rare = sets.select("node", "shingles").mapInArrow(rarest, "node bigint, shingle bigint")
-    least = rare.groupBy("shingle").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b < top")
-    together = rare.join(least, "shingle").select(F.col("node").alias("a"), "b")
-    links = _links_in_groups(sets, connected_components(together))
+    # Linked nodes differ in size by a quarter at most, so two neighbouring size bands hold both.
+    # A node stands in two such pairs of bands, under a name of its own in each.
+    band = F.floor(F.log(F.size("shingles")) / math.log(SIZE_BAND)).cast("int")
+    names = sets.select("node", F.explode(F.array(band, band + 1)).alias("band")).withColumn("name", F.xxhash64("node", "band"))
+    names = stored(names.distinct(), "names")
+    rare = rare.join(names, "node").select("name", "band", "shingle")
+    least = rare.groupBy("shingle", "band").agg(F.min("name").alias("b"), F.max("name").alias("top")).where("b < top")
+    together = rare.join(least, ["shingle", "band"]).select(F.col("name").alias("a"), "b")
+    groups = connected_components(together).withColumnRenamed("node", "name").join(names, "name").select("node", "component")
+    links = _links_in_groups(sets, groups)
     groups = connected_components(links)
 
     member = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "doc_id")

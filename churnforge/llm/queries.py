@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnforge.llm import jaccard, lexicon, linequality, packing, repeats, rules, sharding
+from churnforge.llm import (extraction, jaccard, language_model, lexicon, linequality, packing, repeats, rules,
+                            sharding)
 from churnforge.session import read_table
 
 
@@ -66,3 +67,13 @@ def score_line_quality(spark: SparkSession, root: str) -> DataFrame:
     scored = linequality.score_quality(read_table(spark, root, "documents"), labels)
     return scored.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of all documents, learned from six sevenths of them."""
+    return language_model.score_texts(read_table(spark, root, "documents"), _fold(7) == 2)
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of all web pages."""
+    return extraction.extract_pages(read_table(spark, root, "pages"))

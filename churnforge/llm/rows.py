@@ -9,6 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.llm.textbuffers import slices
+from churnforge.session import run_folder
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """A table of a few numbers a row, written to the work folder, and marked for broadcast if
+    it has BROADCAST_ROWS rows at most; otherwise Spark joins it by shuffling."""
+    folder = run_folder(keys.sparkSession, "keys")
+    keys.write.parquet(folder)
+    keys = keys.sparkSession.read.parquet(folder)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def add_columns(docs: DataFrame, schema: str, compute: Callable, inputs: tuple[str, ...] = ()) -> DataFrame:
