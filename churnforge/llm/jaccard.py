@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 MARGIN = 20  # one in so many shingles is added to the shortest prefix that suffices
 FREQUENT_SHINGLES = 500_000
-GROUP_SHINGLES = 4_000_000
+GROUP_SHINGLES = 8_000_000
 SIZE_BAND = 1.26
 SKIP_WEIGHT = 0.1
 
