@@ -137,6 +137,8 @@ def stopping_round(aucs: list[float], patience: int = 50, min_delta: float = 0.0
     best_earlier = None
     last = 1
     for r, a in enumerate(aucs, start=1):
+        if r > last + patience:
+            break
         if a is None:
             continue
         if best_earlier is None or a > best_earlier + min_delta:

@@ -71,7 +71,9 @@ def numeric_correlations(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMN
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         aggs.append(F.count_if(both).alias(f"n{i}"))
-        aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{i}"))
+        x, y = (F.when(both, F.col(c).cast("double")) for c in (a, b))
+        # Null, not an error, when a column is constant.
+        aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(f"r{i}"))
     wide = df.agg(*aggs)
     rows = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                      F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("correlation"))

@@ -115,11 +115,11 @@ def missing_value_rates(raw: DataFrame, cols: Sequence[str] = spec.CUSTOMER_COLU
     wide = raw.agg(*aggs)
     total = sum((F.col(f"m{i}") for i in range(len(cols))), F.lit(0))
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("missing"),
-                     (F.col(f"m{i}") / F.col("rows")).alias("missing_fraction"),
+                     F.try_divide(F.col(f"m{i}"), F.col("rows")).alias("missing_fraction"),
                      F.lit(column_limit).alias("limit"))
             for i, c in enumerate(cols)]
     rows.append(F.struct(F.lit("*").alias("column_name"), total.alias("missing"),
-                         (total / (F.col("rows") * len(cols))).alias("missing_fraction"),
+                         F.try_divide(total, F.col("rows") * len(cols)).alias("missing_fraction"),
                          F.lit(table_limit).alias("limit")))
     return (wide.select(F.inline(F.array(*rows)))
             .select("column_name", F.col("missing").cast("long"), "missing_fraction",
@@ -185,12 +185,12 @@ def quality_report(raw: DataFrame, columns: Sequence[str] = spec.CUSTOMER_COLUMN
         checks.append(_check(f"missing:{c}", F.col(f"missing_{c}") / F.col("rows"),
                              None, spec.MAX_COLUMN_MISSING))
     all_missing = sum((F.col(f"missing_{c}") for c in usable), F.lit(0))
-    checks.append(_check("missing:all", all_missing / (F.col("rows") * len(columns)),
+    checks.append(_check("missing:all", F.try_divide(all_missing, F.col("rows") * len(columns)),
                          None, spec.MAX_TABLE_MISSING))
     if "Churn" in present:
         churn = normalize("Churn")
         counted += [("yes", churn == "Yes"), ("labelled", churn.isin("Yes", "No"))]
-        checks.append(_check("class_balance", F.col("yes") / F.col("labelled"),
+        checks.append(_check("class_balance", F.try_divide(F.col("yes"), F.col("labelled")),
                              spec.CLASS_BALANCE[0], spec.CLASS_BALANCE[1]))
     if {"tenure", "MonthlyCharges", "TotalCharges"} <= present:
         gap = _charge_gap()[3]

@@ -240,7 +240,9 @@ def search(spark: SparkSession, root: str, candidate: str, n_trials: int = 100,
     va_x.count()
     space = SEARCH_SPACES[candidate]
     if method == "grid":
-        trials = _grid(space)[:n_trials]
+        grid = _grid(space)
+        count = min(n_trials, len(grid))
+        trials = [grid[k * len(grid) // count] for k in range(count)]  # spread over the whole grid
     else:
         rng = random.Random(seed)
         trials = [_draw(space, rng) for _ in range(n_trials)]

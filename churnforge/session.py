@@ -45,6 +45,8 @@ def work_root(spark: SparkSession) -> str:
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or spark.sparkContext.getCheckpointDir())
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="churnforge-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -29,7 +29,9 @@ def decode(content: bytes) -> str:
 
 def read_records(content: bytes) -> list[list[str]]:
     """All records of a CSV text; blank lines are not records."""
-    reader = csv.reader(io.StringIO(decode(content), newline=""), strict=False)
+    text = decode(content)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
     return [r for r in reader if r]
 
 
