@@ -124,5 +124,7 @@ def apply_rules(docs: DataFrame) -> DataFrame:
         "class_distance": F.least(*by_class), "word_distance": F.least(*by_word)})
     far = (((F.col("word_chars") >= CLASS_LEAST_CHARACTERS) & (F.col("class_distance") > CLASS_DISTANCE))
            | ((F.col("n_words") >= WORD_LEAST_WORDS) & (F.col("word_distance") > WORD_DISTANCE)))
-    judged = judged.withColumn("kept", ~F.col("base_failed") & ~far)
+    # The always true condition on the row number keeps Spark from moving a filter on ``kept``
+    # below the steps above, which would repeat their expressions many times over.
+    judged = judged.withColumn("kept", (F.monotonically_increasing_id() >= 0) & ~F.col("base_failed") & ~far)
     return judged.select(*[F.col("row").getField(c).alias(c) for c in kept], *new)
