@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnforge.llm import (extraction, jaccard, language_model, lexicon, linequality, packing, repeats, rules,
-                            sharding)
+from churnforge.llm import (extraction, hamming, jaccard, language_model, lexicon, linequality, packing,
+                            repeats, rules, sharding)
 from churnforge.session import read_table
 
 
@@ -77,3 +77,8 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of all web pages."""
     return extraction.extract_pages(read_table(spark, root, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings nearest to every twentieth one, by the distance of their binary codes."""
+    return hamming.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 10)
