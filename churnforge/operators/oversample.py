@@ -88,6 +88,8 @@ def nearest(queries: DataFrame, points: DataFrame, coords: Sequence[str], k: int
         if todo.isEmpty():
             break
         width *= 2
+    else:
+        raise ValueError(f"some rows have fewer than {k} neighbours")
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

@@ -58,7 +58,8 @@ def archive_members(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Whether each landed ZIP opens and every member passes its CRC; the first bad member."""
-    return archives.archive_integrity(archives.archive_members(_landing(spark, root), check_crc=True))
+    return archives.archive_integrity(
+        archives.archive_members(_landing(spark, root), check_crc=True, keep_empty=True))
 
 
 def unsafe_archives(spark: SparkSession, root: str) -> DataFrame:

@@ -45,7 +45,7 @@ def _member_rows(path: str, content: bytes, check_crc: bool) -> list[dict]:
                     bad = True
             rows.append(dict(path=path, position=i, member=info.filename, size=info.file_size,
                              bad=bad, error=None))
-    return rows
+    return rows or [dict(path=path, position=None, member=None, size=None, bad=None, error=None)]
 
 
 def _list_members(batches: Iterator[pd.DataFrame], check_crc: bool) -> Iterator[pd.DataFrame]:
@@ -68,18 +68,23 @@ def _archives(landing: DataFrame) -> DataFrame:
     return landing.where(is_zip_path(F.col("path"))).select("path", "content")
 
 
-def archive_members(landing: DataFrame, check_crc: bool = False) -> DataFrame:
+def archive_members(landing: DataFrame, check_crc: bool = False, keep_empty: bool = False) -> DataFrame:
     """One row per stored member of every '.zip' file, or one 'not_a_zip' error row.
 
+    An archive without members has no row, or with ``keep_empty`` one with a null member.
+
     With ``check_crc`` every member is decompressed and ``bad`` marks those whose
     data fails to decompress or whose CRC-32 differs from the stored one.
     """
     fn = _list_members_checked if check_crc else _list_members_fast
-    return _archives(landing).mapInPandas(fn, MEMBER_SCHEMA)
+    members = _archives(landing).mapInPandas(fn, MEMBER_SCHEMA)
+    return members if keep_empty else members.where("member is not null or error is not null")
 
 
 def archive_integrity(members_checked: DataFrame) -> DataFrame:
-    """Per archive: opens as ZIP, the first bad member in stored order, and a verdict."""
+    """Per archive: opens as ZIP, the first bad member in stored order, and a verdict.
+
+    ``members_checked`` comes from ``archive_members`` with ``check_crc`` and ``keep_empty``."""
     first_bad = F.min(F.when(F.col("bad"), F.struct("position", "member")))
     return (members_checked.groupBy("path")
             .agg(F.max(F.col("error").isNull()).alias("is_zip"), first_bad.alias("_fb"))
@@ -136,6 +141,6 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def member_bytes(landing: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Bytes of chosen members: ``wanted`` holds (path, member)."""
-    return (landing.select("path", "content").join(wanted.select("path", "member"), "path")
+    """Bytes of chosen members, each once: ``wanted`` holds (path, member)."""
+    return (landing.select("path", "content").join(wanted.select("path", "member").distinct(), "path")
             .mapInPandas(_extract, MEMBER_BYTES_SCHEMA))

@@ -42,7 +42,7 @@ def dataset_checks(manifest: DataFrame, landing: DataFrame) -> DataFrame:
     content = landing.join(sized, "path", "left_semi").select("path", "content")
 
     digests = content.select(F.col("path").alias("dest"), F.sha2("content", 256).alias("actual"))
-    members = archives.archive_members(content, check_crc=True).cache()
+    members = archives.archive_members(content, check_crc=True, keep_empty=True).cache()
     integrity = archives.archive_integrity(members)
     unsafe = archives.unsafe_members(members).select("path").distinct().withColumn("_unsafe", F.lit(True))
     verdict = (integrity.join(unsafe, "path", "left")

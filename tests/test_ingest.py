@@ -20,8 +20,8 @@ def _csv(rows, header=HEADER):
 
 
 def _record(cid, note="No"):
-    vals = [cid, "Male", "0", "Yes", "No", "12", "Yes", "No", "DSL", "No", "No", "No", "No", "No", "No",
-            "Month-to-month", "Yes", note, "85.0", "1020", "Yes"]
+    vals = [cid, "Female", "1", "No", "Yes", "31", "Yes", "Yes", "Fiber optic", "Yes", "No", "Yes", "No", "Yes", "No",
+            "Two year", "No", note, "71.4", "2213.4", "Yes"]
     return ",".join(vals)
 
 
@@ -85,6 +85,22 @@ def test_members_and_integrity(spark):
                        "/l/bad_crc.zip": "a.csv"}
 
 
+def test_empty_archive_is_valid(spark):
+    land = _landing(spark, {"/l/none.zip": _zip({})})
+    assert archives.archive_members(land).count() == 0
+    members = archives.archive_members(land, check_crc=True, keep_empty=True)
+    assert [tuple(r) for r in archives.archive_integrity(members).collect()] == [("/l/none.zip", True, None, True)]
+    man = _manifest(spark, [("none", "https://h/none.zip", "/l/none.zip", None, None, None, True)])
+    assert ingest.validate_datasets(man, land).first()["archive_ok"] is True
+
+
+def test_datasets_sharing_an_archive_get_each_record_once(spark, tmp_path):
+    land = _landing(spark, {"/l/one.zip": _files()["/l/one.zip"]})
+    man = _manifest(spark, [(d, "https://h/one.zip", "/l/one.zip", None, None, None, True) for d in ("a", "b")])
+    records = ingest.ingest(spark, man, land, str(tmp_path / "shared"))
+    assert sorted((r["dataset"], r["record"]) for r in records.collect()) == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
+
+
 def test_unsafe_member_rules(spark):
     cases = {"../x": True, "/x": True, "\\x": True, "C:x": True, "../out2/x": True, "a/../x": False,
              "a/./b": False, "a/../../x": True, "./a//b": False, "a/b/../../c": False}

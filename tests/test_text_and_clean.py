@@ -27,12 +27,12 @@ def test_strict_number_parsing(spark):
 
 
 def _row(cid, loaded, source, **over):
-    base = dict(customerID=cid, gender="Male", SeniorCitizen="0", Partner="Yes", Dependents="No",
-                tenure="12", PhoneService="Yes", MultipleLines="No", InternetService="DSL",
-                OnlineSecurity="No", OnlineBackup="No", DeviceProtection="No", TechSupport="No",
-                StreamingTV="No", StreamingMovies="No", Contract="Month-to-month",
-                PaperlessBilling="Yes", PaymentMethod="Electronic check", MonthlyCharges="85.0",
-                TotalCharges="1020", Churn="Yes", source_file=source, loaded_at=loaded)
+    base = dict(customerID=cid, gender="Female", SeniorCitizen="1", Partner="No", Dependents="Yes",
+                tenure="31", PhoneService="Yes", MultipleLines="Yes", InternetService="Fiber optic",
+                OnlineSecurity="Yes", OnlineBackup="No", DeviceProtection="Yes", TechSupport="No",
+                StreamingTV="Yes", StreamingMovies="No", Contract="Two year",
+                PaperlessBilling="No", PaymentMethod="Mailed check", MonthlyCharges="71.4",
+                TotalCharges="2213.4", Churn="Yes", source_file=source, loaded_at=loaded)
     base.update(over)
     return base
 
