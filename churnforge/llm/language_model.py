@@ -26,6 +26,7 @@ ENDING_CLASSES = 128
 SIZE = 16
 NOISE = 64
 BATCH = 2048
+SCORED = 256  # contexts at once, so that their scores stay in the processor's cache
 RATE = 0.1
 COMMON_SHARE = 2e-6
 END = np.uint64(1)
@@ -69,6 +70,13 @@ class ClassModel:
         one[heads] = two[heads] = two[heads[counts > 1] + 1] = self.classes
         return one, two
 
+    def added(self, rows: tuple[np.ndarray, ...], parts: tuple[np.ndarray, ...]) -> np.ndarray:
+        """A table with each part's lines added up in the rows given for them."""
+        values = np.concatenate(parts)
+        width = values.shape[1]
+        cells = np.concatenate(rows)[:, None] * width + np.arange(width)
+        return np.bincount(cells.ravel(), values.ravel(), len(self.table) * width).reshape(-1, width)
+
     def train(self, ids: np.ndarray, counts: np.ndarray, rng: np.random.Generator) -> None:
         """One pass of noise-contrastive estimation; each batch shares its noise."""
         context, target, bias = self.table[:, :SIZE], self.table[:, SIZE:-1], self.table[:, -1]
@@ -84,13 +92,10 @@ class ClassModel:
             right = 1 / (1 + np.exp(np.clip((seen * target[word]).sum(axis=1) + bias[word] - offset[word], -20, 20)))
             wrong = -1 / (1 + np.exp(-np.clip(seen @ target[noise].T + bias[noise] - offset[noise], -20, 20)))
             back = right[:, None] * target[word] + wrong @ target[noise]
-            slope = np.zeros_like(self.table)
-            np.add.at(slope[:, SIZE:-1], word, right[:, None] * seen)
-            np.add.at(slope[:, -1], word, right)
-            np.add.at(slope[:, SIZE:-1], noise, wrong.T @ seen)
-            np.add.at(slope[:, -1], noise, wrong.sum(axis=0))
-            np.add.at(slope[:, :SIZE], near, back * context[-2])
-            np.add.at(slope[:, :SIZE], far, back * context[-1])
+            slope = np.empty_like(self.table)
+            slope[:, SIZE:-1] = self.added((word, noise), (right[:, None] * seen, wrong.T @ seen))
+            slope[:, -1:] = self.added((word, noise), (right[:, None], wrong.sum(axis=0)[:, None]))
+            slope[:, :SIZE] = self.added((near, far), (back * context[-2], back * context[-1]))
             slope[-2, :SIZE], slope[-1, :SIZE] = (back * a).sum(axis=0), (back * b).sum(axis=0)
             self.squares += slope**2
             self.table += np.float32(RATE) * slope / np.sqrt(self.squares)
@@ -102,10 +107,12 @@ class ClassModel:
         pair, which = np.unique(one * (self.classes + 1) + two, return_inverse=True)
         seen = context[pair // (self.classes + 1)] * context[-2] + context[pair % (self.classes + 1)] * context[-1]
         total = np.empty(len(pair), np.float32)
-        for k in range(0, len(pair), BATCH):
-            score = seen[k: k + BATCH] @ target.T + bias
+        for k in range(0, len(pair), SCORED):
+            score = seen[k: k + SCORED] @ target.T
+            score += bias
             top = score.max(axis=1)
-            total[k: k + BATCH] = top + np.log(np.exp(score - top[:, None]).sum(axis=1))
+            score -= top[:, None]
+            total[k: k + SCORED] = top + np.log(np.exp(score, out=score).sum(axis=1))
         return (seen[which] * target[ids]).sum(axis=1) + bias[ids] - total[which]
 
 
