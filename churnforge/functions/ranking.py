@@ -99,7 +99,7 @@ def bucketed_prefix_sums(df: DataFrame, groups: Sequence[str], bucket: Column,
 
 
 def range_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, total_col: str | None = None) -> DataFrame:
     """Exact global 1-based rank by ``order`` for keys with no usable prefix.
 
     Range partitioning samples the keys and gives each partition one contiguous
@@ -112,4 +112,4 @@ def range_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     pinned = ranged.checkpoint(eager=True)
-    return bucketed_rank(pinned, [], F.col("_range"), order, rank_col).drop("_range")
+    return bucketed_rank(pinned, [], F.col("_range"), order, rank_col, total_col).drop("_range")

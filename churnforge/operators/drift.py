@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge import spec
+from churnforge.functions.ranking import bucketed_prefix_sums
 from churnforge.functions.timeparts import utc_month
 
 FLOOR = 1e-6
@@ -39,7 +40,7 @@ def psi(current: DataFrame, baseline: DataFrame, groups: Sequence[str]) -> DataF
     groups = list(groups)
     base = baseline.select("feature", "bin", F.col("share").alias("_b"))
     missing_all = base.groupBy("feature").agg(F.sum(_term(F.col("_b"), F.lit(0.0))).alias("_absent"))
-    joined = current.join(F.broadcast(base), ["feature", "bin"], "left")
+    joined = current.join(base, ["feature", "bin"], "left")
     per = joined.groupBy(*groups, "feature").agg(
         F.sum(_term(F.col("_b"), F.col("share"))
               - F.when(F.col("_b").isNotNull(), _term(F.col("_b"), F.lit(0.0))).otherwise(0.0))
@@ -59,16 +60,18 @@ def shares(long: DataFrame, groups: Sequence[str]) -> DataFrame:
 def decile_edges(baseline: DataFrame, cols: Sequence[str]) -> dict:
     """Nine edges per numeric column: the values at positions ceil(k * n / 10), k = 1..9.
 
-    Computed from the column's value frequencies, whose size is bounded by the
-    number of distinct values (prices in cents, months of tenure), with exact
-    integer positions.
+    Computed from the column's value frequencies with exact integer positions.
+    Running sums are taken in buckets of like magnitude, so no task holds all
+    values of a column.
     """
     long = baseline.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])))
     freq = long.where(F.col("v").isNotNull()).groupBy("feature", "v").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("feature").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = freq.select("feature", "v", F.sum("n").over(w).alias("cum"),
-                      F.sum("n").over(Window.partitionBy("feature")).alias("total"))
+    v = F.nanvl("v", F.lit(float("inf")))
+    magnitude = F.floor(64 * F.signum(v) * F.log1p(F.abs(v)))
+    totals = freq.groupBy("feature").agg(F.sum("n").alias("total"))
+    cum = (bucketed_prefix_sums(freq, ["feature"], magnitude, [F.col("v")], ["n"])
+           .join(F.broadcast(totals), "feature").withColumn("cum", F.col("n_below") + F.col("n")))
     pos = lambda k: F.floor((F.col("total") * k + 9) / 10)
     edges = cum.groupBy("feature").agg(*[F.min(F.when(F.col("cum") >= pos(k), F.col("v"))).alias(f"e{k}")
                                          for k in range(1, 10)])

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from churnforge import spec
 
-# Most levels a fitted vocabulary may hold before fitting is refused: the
-# vocabulary travels with the model to every task.
-MAX_VOCABULARY = 100_000
-
 
 def as_text(c: str) -> Column:
     """A categorical input as text (SeniorCitizen becomes '0'/'1')."""
@@ -174,16 +170,19 @@ class Vocabulary:
     """Sorted training levels per categorical column."""
     levels: dict
 
-    def one_hot_cells(self, drop_first: bool = True) -> list[Column]:
-        """(column_name, level, value) cells for every kept level of every column."""
-        cells = []
-        for c, levels in self.levels.items():
-            kept = levels[1:] if drop_first else levels
-            for lv in kept:
-                cells.append(F.struct(F.lit(c).alias("column_name"), F.lit(lv).alias("level"),
-                                      F.coalesce((as_text(c) == lv).cast("int"), F.lit(0))
-                                      .alias("value")))
-        return cells
+    def one_hot(self, df: DataFrame, key: str, drop_first: bool = True) -> DataFrame:
+        """key, column_name, level, value: one 0/1 row for every kept level of every column.
+
+        Each column's levels are one constant array, so the plan's size does not
+        depend on their number.
+        """
+        cells = [F.struct(F.lit(c).alias("column_name"), as_text(c).alias("_text"),
+                          F.lit(levels[1:] if drop_first else levels).cast("array<string>").alias("_levels"))
+                 for c, levels in self.levels.items()]
+        long = df.select(key, F.inline(F.array(*cells)))
+        return long.select(key, "column_name", "_text", F.explode("_levels").alias("level")).select(
+            key, "column_name", "level",
+            F.coalesce((F.col("_text") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
 
     def ordinal_code(self, c: str, unknown: int = -1) -> Column:
         """0-based index of the value among the sorted levels; ``unknown`` otherwise."""
@@ -219,38 +218,29 @@ class Vocabulary:
         return [f"{c}__code" for c in self.levels]
 
 
-def fit_vocabulary(train: DataFrame, cols: Sequence[str] = spec.CATEGORICAL_FEATURES,
-                   max_levels: int = MAX_VOCABULARY) -> Vocabulary:
+def fit_vocabulary(train: DataFrame, cols: Sequence[str] = spec.CATEGORICAL_FEATURES) -> Vocabulary:
     """Distinct non-null training values per column, sorted by byte order.
 
-    The distinct pairs are computed on the executors; only the vocabulary, whose
-    size is checked against ``max_levels`` first, reaches the driver.
+    The distinct pairs are computed on the executors in one pass; only the
+    vocabulary, which is part of the fitted model, reaches the driver.
     """
-    pairs = _long_values(train, cols).distinct()
-    n = pairs.count()
-    if n > max_levels:
-        raise ValueError(f"vocabulary of {n} levels exceeds the limit of {max_levels}")
     found: dict = {c: [] for c in cols}
-    for r in pairs.collect():
+    for r in _long_values(train, cols).distinct().collect():
         found[r["column_name"]].append(r["value"])
     return Vocabulary({c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in found.items()})
 
 
-def fit_categories(train: DataFrame, cols: Sequence[str] = spec.CATEGORICAL_FEATURES,
-                   max_levels: int = MAX_VOCABULARY) -> tuple[Vocabulary, dict]:
+def fit_categories(train: DataFrame,
+                   cols: Sequence[str] = spec.CATEGORICAL_FEATURES) -> tuple[Vocabulary, dict]:
     """Vocabulary and most frequent value per column from one frequency pass.
 
-    The (column, value) counts are aggregated on the executors; at most
-    ``max_levels`` + 1 of them are fetched, so an unexpectedly wide column fails
-    fast instead of flooding the driver. Mode ties go to the smallest text.
+    The (column, value) counts are aggregated on the executors; one row per
+    training level is fetched. Mode ties go to the smallest text.
     """
     freq = _long_values(train, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    rows = freq.limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"vocabulary exceeds the limit of {max_levels} levels")
     levels: dict = {c: [] for c in cols}
     best: dict = {}
-    for r in rows:
+    for r in freq.collect():
         c, v, n = r["column_name"], r["value"], r["n"]
         levels[c].append(v)
         key = (-n, v.encode("utf-8"))

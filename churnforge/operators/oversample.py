@@ -2,7 +2,8 @@
 
 Nearest neighbours come from a grid search, not from all pairs. Identical
 points are first collapsed into one weighted entry, so a heavily repeated value
-costs one row. Each query probes only the 3^d cells around its own; its k
+costs one row. Cells shrink as points get denser, so that a cell holds a few of
+them at any size. Each query probes only the 3^d cells around its own; its k
 nearest are accepted once the k-th lies within the searched radius (any point
 outside the probed cube is farther than one cell width). Unresolved queries -
 isolated points - are probed again on a grid twice as coarse, until the cube
@@ -37,8 +38,14 @@ def _entries(points: DataFrame, coords: Sequence[str], extra: Sequence[str] = ()
     return points.groupBy(*coords, *extra).agg(F.count(F.lit(1)).alias("w"))
 
 
+def cell_width(points: int, k: int, dims: int) -> float:
+    """First cell width for standardised points: the cells shrink as points grow in number,
+    so that those of the dense middle hold about k points at any size."""
+    return 2.0 * min(1.0, k / max(points, 1)) ** (1.0 / dims)
+
+
 def nearest(queries: DataFrame, points: DataFrame, coords: Sequence[str], k: int,
-            cell: float, extra: Sequence[str] = (), max_levels: int = 40) -> DataFrame:
+            extra: Sequence[str] = (), max_levels: int = 60) -> DataFrame:
     """The k nearest point units of each query, exactly (Euclidean).
 
     ``queries`` holds qkey, coords and ``self_extra`` values used to exclude the
@@ -53,7 +60,7 @@ def nearest(queries: DataFrame, points: DataFrame, coords: Sequence[str], k: int
     offsets = list(itertools.product((-1, 0, 1), repeat=dims))
     todo = queries.checkpoint()
     done = []
-    width = cell
+    width = cell_width(entries.count(), k, dims)
     for _ in range(max_levels):
         cells_e = entries.select(*[F.floor(F.col(c) / width).cast("long").alias(f"_c{i}") for i, c in enumerate(coords)],
                                  *[F.col(c).alias(f"n_{c}") for c in coords],
@@ -130,8 +137,7 @@ def _synthesise(seeds: DataFrame, neighbours: DataFrame, numeric: Sequence[str],
 
 
 def smote(train: DataFrame, k: int = 5, numeric: Sequence[str] = spec.NUMERIC_FEATURES,
-          key: str = spec.ID_COLUMN, label: str = "label", minority: int = 1, seed: str = "42",
-          cell: float = 0.25) -> DataFrame:
+          key: str = spec.ID_COLUMN, label: str = "label", minority: int = 1, seed: str = "42") -> DataFrame:
     """Training rows plus synthetic minority rows until both classes have equal counts.
 
     Numeric inputs must be filled. Each minority row seeds floor(G / n) or
@@ -150,7 +156,7 @@ def smote(train: DataFrame, k: int = 5, numeric: Sequence[str] = spec.NUMERIC_FE
         return base
     mins = z.where(F.col(label) == minority)
     queries = mins.select(F.col(key).alias("qkey"), *zc)
-    nbrs = nearest(queries, mins.select(*zc), zc, k, cell)
+    nbrs = nearest(queries, mins.select(*zc), zc, k)
     per, extra = divmod(gap, n_min)
     ordered = bucketed_rank(mins.withColumn("_o", md5_order_key(seed, key)), [], hash_bucket(F.col("_o")),
                             [F.col("_o"), F.col(key)], rank_col="_rank").drop("_o")
@@ -161,8 +167,7 @@ def smote(train: DataFrame, k: int = 5, numeric: Sequence[str] = spec.NUMERIC_FE
 
 
 def adasyn(train: DataFrame, k: int = 5, numeric: Sequence[str] = spec.NUMERIC_FEATURES,
-           key: str = spec.ID_COLUMN, label: str = "label", minority: int = 1, seed: str = "42",
-           cell: float = 0.25) -> DataFrame:
+           key: str = spec.ID_COLUMN, label: str = "label", minority: int = 1, seed: str = "42") -> DataFrame:
     """As ``smote``, with each minority row's share proportional to the majority
     share among its k nearest neighbours of either class."""
     z, mean, sd = _standardised(train, numeric)
@@ -177,14 +182,14 @@ def adasyn(train: DataFrame, k: int = 5, numeric: Sequence[str] = spec.NUMERIC_F
         return base
     mins = z.where(F.col(label) == minority)
     everyone = nearest(mins.select(F.col(key).alias("qkey"), *zc, F.col(label).alias(f"self_{label}")),
-                       z.select(*zc, label), zc, k, cell, extra=[label])
+                       z.select(*zc, label), zc, k, extra=[label])
     hardness = everyone.groupBy("qkey").agg(
         (F.sum(F.when(F.col(f"n_{label}") != minority, F.col("take")).otherwise(0)) / k).alias("r"))
     total = hardness.agg(F.sum("r")).first()[0] or 0.0
     if total == 0:
-        return smote(train, k, numeric, key, label, minority, seed, cell)
+        return smote(train, k, numeric, key, label, minority, seed)
     share = hardness.select(F.col("qkey").alias(key), F.round(F.col("r") / total * gap).cast("int").alias("count"))
     seeds = mins.join(share, key, "left").fillna({"count": 0})
-    nbrs = nearest(mins.select(F.col(key).alias("qkey"), *zc), mins.select(*zc), zc, k, cell)
+    nbrs = nearest(mins.select(F.col(key).alias("qkey"), *zc), mins.select(*zc), zc, k)
     synth = _synthesise(seeds, nbrs, numeric, mean, sd, key, label, seed, k)
     return base.unionByName(synth.select(*base.columns))

@@ -4,7 +4,9 @@ For each repeat j, the rows in customer-id order receive a field's values from
 the rows in a seeded hash order (MD5 of 'j:customerID'). Both orders are exact
 global ranks computed in parallel: the id order through range partitioning, the
 hash order through hash-prefix buckets. The pairing is a join on position, and
-every (field, repeat) AUC comes from one grouped evaluation.
+every (field, repeat) AUC comes from one grouped evaluation. Each field's part of
+the score is computed once per customer; a permuted score adds the parts up anew,
+in scoring order, so customers tie exactly where full rescoring lets them tie.
 """
 
 from __future__ import annotations
@@ -24,11 +26,10 @@ def permutation_importance(model: LinearModel, scored: DataFrame, label: str = "
                            repeats: int = 10, key: str = spec.ID_COLUMN,
                            partitions: int | None = None) -> DataFrame:
     """Mean and population spread of the AUC drop per field over the repeats."""
-    fields: Sequence[str] = model.fields
-    base = scored.select(key, F.col(label).alias("label"), *fields,
-                         model.logit().alias("_logit")).cache()
-    base_auc = auc(base.select("label", sigmoid(F.col("_logit")).alias("probability")), []) \
-        .first()["auc"]
+    fields: Sequence[str] = model.scored_fields()
+    own = {f: F.col(f"_p_{f}") for f in fields}
+    base = scored.select(key, F.col(label).alias("label"), *[model.part(f).alias(f"_p_{f}") for f in fields]).cache()
+    base_auc = auc(base.select("label", sigmoid(model.total(own)).alias("probability")), []).first()["auc"]
     by_id = range_rank(base.select(key), [F.col(key)], rank_col="pos", partitions=partitions)
     draws = base.select(F.col(key).alias("donor"),
                         F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"))
@@ -36,16 +37,18 @@ def permutation_importance(model: LinearModel, scored: DataFrame, label: str = "
     by_hash = bucketed_rank(draws, ["repeat"], hash_bucket(F.col("_order")),
                             [F.col("_order"), F.col("donor")], rank_col="pos").drop("_order")
     pairs = by_id.join(by_hash, "pos").select(key, "repeat", "donor")
-    donor_values = base.select(F.col(key).alias("donor"), *[F.col(f).alias(f"_d_{f}") for f in fields])
-    joined = pairs.join(base, key).join(donor_values, "donor")
-    cells = []
-    for f in fields:
-        shifted = (F.col("_logit") - model.contribution(f, F.col(f))
-                   + model.contribution(f, F.col(f"_d_{f}")))
-        cells.append(F.struct(F.lit(f).alias("feature"), sigmoid(shifted).alias("probability")))
-    long = joined.select("repeat", "label", F.inline(F.array(*cells)))
-    per_repeat = auc(long, ["feature", "repeat"])
+    donor_parts = base.select(F.col(key).alias("donor"), *[F.col(f"_p_{f}").alias(f"_d_{f}") for f in fields])
+    joined = pairs.join(base, key).join(donor_parts, "donor")
+    cells = [F.struct(F.lit(f).alias("feature"),
+                      sigmoid(model.total({**own, f: F.col(f"_d_{f}")})).alias("probability")) for f in fields]
+    cells = F.array(*cells) if cells else F.expr("cast(array() as array<struct<feature: string, probability: double>>)")
+    per_repeat = auc(joined.select("repeat", "label", F.inline(cells)), ["feature", "repeat"])
     drop = F.lit(base_auc) - F.col("auc")
-    return per_repeat.groupBy("feature").agg(F.lit(base_auc).cast("double").alias("base_auc"),
-                                             F.avg(drop).alias("mean_drop"),
-                                             F.stddev_pop(drop).alias("std_drop"))
+    found = per_repeat.groupBy("feature").agg(F.avg(drop).alias("mean_drop"), F.stddev_pop(drop).alias("std_drop"))
+    # A field without terms cannot change a score.
+    without = [f for f in model.fields if f not in fields]
+    unchanged = F.lit(0.0) if base_auc is not None else F.lit(None).cast("double")
+    rest = scored.sparkSession.createDataFrame([(f,) for f in without], "feature string").select(
+        "feature", unchanged.alias("mean_drop"), unchanged.alias("std_drop"))
+    return found.unionByName(rest).select("feature", F.lit(base_auc).cast("double").alias("base_auc"),
+                                          "mean_drop", "std_drop")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge import spec
-from churnforge.functions.ranking import bucketed_rank, hash_bucket, md5_order_key
+from churnforge.functions.ranking import bucketed_rank, hash_bucket, md5_order_key, range_rank
 
 
 def _class_ranks(df: DataFrame, seed, label: str, key: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -73,11 +73,11 @@ def shuffle_splits(labelled: DataFrame, repeats: int = 5, test_percent: int = 15
 def time_splits(df: DataFrame, order_col: str, blocks: int = 6, key: str = spec.ID_COLUMN) -> DataFrame:
     """Expanding-window folds: fold k trains on blocks before k and tests on block k.
 
-    Rows are ranked globally by (order_col, key); the day-level buckets of the
-    order column split the ranking across tasks.
+    Rows are ranked globally by (order_col, key) in ranges of both, so a busy day
+    is spread over several tasks. Rows without a date are left out.
     """
-    ranked = bucketed_rank(df, [], F.col(order_col), [F.col(order_col), F.col(key)],
-                           rank_col="_r", total_col="_n")
+    dated = df.select(key, order_col).where(F.col(order_col).isNotNull())
+    ranked = range_rank(dated, [F.col(order_col), F.col(key)], rank_col="_r", total_col="_n")
     block = F.floor((F.col("_r") - 1) * blocks / F.col("_n")).cast("int")
     staged = ranked.withColumn("_block", block)
     folds = F.sequence(F.greatest(F.col("_block"), F.lit(1)), F.lit(blocks - 1))

@@ -84,8 +84,7 @@ def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
 def one_hot_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Long-form one-hot cells of every customer, levels learned on training rows."""
     vocab = encode.fit_vocabulary(train_rows(spark, root))
-    return (clean_subscribers(spark, root)
-            .select(spec.ID_COLUMN, F.inline(F.array(*vocab.one_hot_cells(drop_first=True)))))
+    return vocab.one_hot(clean_subscribers(spark, root), spec.ID_COLUMN)
 
 
 def ordinal_encoding(spark: SparkSession, root: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from churnforge.operators.oversample import nearest, smote
+from churnforge.operators.oversample import adasyn, cell_width, nearest, smote
 
 
 def test_grid_neighbours_equal_brute_force(spark):
@@ -17,7 +20,7 @@ def test_grid_neighbours_equal_brute_force(spark):
     k = 5
     df = spark.createDataFrame(pts, "a double, b double")
     queries = spark.createDataFrame([(f"q{i}", x, y) for i, (x, y) in enumerate(pts)], "qkey string, a double, b double")
-    got = nearest(queries, df, ["a", "b"], k, cell=0.2)
+    got = nearest(queries, df, ["a", "b"], k)
     dists = {}
     for r in got.collect():
         dists.setdefault(r["qkey"], []).extend([r["distance"]] * r["take"])
@@ -39,3 +42,25 @@ def test_smote_balances_and_copies_categories(spark):
     synth = out.where("synthetic").collect()
     assert all(r["Contract"] == seeds[r["source_customer"]] for r in synth)
     assert all(0.0 <= r["tenure"] <= 36.0 for r in synth)
+
+
+def test_candidates_per_point_do_not_grow_with_the_points():
+    def mean_candidates(n: int) -> float:
+        rng = np.random.default_rng(3)
+        cells = np.floor(rng.normal(size=(n, 3)) / cell_width(n, 5, 3)).astype(int)
+        held = Counter(map(tuple, cells))
+        near = list(itertools.product((-1, 0, 1), repeat=3))
+        return sum(held[tuple(c + o)] for c in cells[:300] for o in near) / 300
+
+    assert mean_candidates(40_000) < 1.5 * mean_candidates(4_000)
+
+
+def test_adasyn_seeds_only_rows_with_majority_neighbours(spark):
+    # Minority rows 0-9 stand apart from the majority, rows 10-19 among it.
+    rows = [(f"M{i:02d}", 1, 500.0 + i if i < 10 else float(i), 50.0, 10.0) for i in range(20)]
+    rows += [(f"N{i:02d}", 0, i / 3, 50.0, 10.0) for i in range(90)]
+    df = spark.createDataFrame(rows, "customerID string, label int, tenure double, MonthlyCharges double, TotalCharges double")
+    made = adasyn(df, k=5).where("synthetic").collect()
+    assert {int(r["source_customer"][1:]) // 10 for r in made} == {1}
+    assert all(r["label"] == 1 and r["MonthlyCharges"] == 50.0 for r in made)
+    assert abs(len(made) - 70) <= 10                     # each row's share is rounded
