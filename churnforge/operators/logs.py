@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from churnforge.functions.text import trim_all
+from churnforge.session import read_existing
 
 OUTCOME_COLUMNS = ("customerID", "churned", "effective_date", "recorded_at", "source")
 
@@ -41,13 +41,6 @@ def _latest_outcome(valid: DataFrame) -> DataFrame:
                     F.col("b.recorded_at").alias("recorded_at"), F.col("b.source").alias("source")))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """Path of the newest committed version folder of a versioned table."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table)
@@ -101,7 +94,7 @@ def merge_predictions(spark: SparkSession, batch: DataFrame, table: str,
     unseen predictions and loading the same batch again adds nothing.
     """
     fresh = dedupe_predictions(batch, key)
-    existing = _read_or_none(spark, table)
+    existing = read_existing(spark, table)
     if existing is not None:
         fresh = fresh.join(existing.select(key), key, "left_anti")
     fresh.write.mode("append").parquet(table)

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnforge.session import read_existing
+
 FETCH_SCHEMA = ("dataset string, url string, dest string, attempts int, complete boolean, "
                 "error string, length long, sha256 string, content binary")
 
@@ -79,14 +81,11 @@ def fetch(plan: DataFrame, transport: Callable[[str, float], bytes] = urllib_tra
 
 def land_fetched(spark: SparkSession, fetched: DataFrame, landing_table: str) -> DataFrame:
     """Append complete downloads to a landing table (binary-file shape), skipping landed paths."""
-    from pyspark.sql.utils import AnalysisException
     rows = fetched.where(F.col("complete")).select(
         F.col("dest").alias("path"), F.current_timestamp().alias("modificationTime"),
         "length", "content")
-    try:
-        existing = spark.read.parquet(landing_table)
+    existing = read_existing(spark, landing_table)
+    if existing is not None:
         rows = rows.join(existing.select("path"), "path", "left_anti")
-    except AnalysisException:
-        pass
     rows.write.mode("append").parquet(landing_table)
     return spark.read.parquet(landing_table)

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from churnforge import spec
+from churnforge.session import read_existing
 from churnforge.sources import archives, csvfiles
 
 
@@ -100,13 +100,6 @@ def missing_required_files(manifest: DataFrame, landing: DataFrame) -> DataFrame
     return wanted.join(names, ["dest", "required_file"], "left_anti").select("dataset", "required_file")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def raw_member_candidates(manifest: DataFrame, landing: DataFrame) -> DataFrame:
     """Primary CSV members of validated archives, named dataset/<file name>, with bytes."""
     checks = dataset_checks(manifest, landing)
@@ -129,7 +122,7 @@ def land_raw_members(spark: SparkSession, manifest: DataFrame, landing: DataFram
     index shows the latest copy of each name. Nothing is ever deleted.
     """
     fresh = raw_member_candidates(manifest, landing).withColumn("landed_at", F.current_timestamp())
-    existing = _read_or_none(spark, raw_zone)
+    existing = read_existing(spark, raw_zone)
     if existing is not None and not overwrite:
         fresh = fresh.join(existing.select("raw_name"), "raw_name", "left_anti")
     fresh.write.mode("append").parquet(raw_zone)
@@ -204,7 +197,7 @@ def ingest(spark: SparkSession, manifest: DataFrame, landing: DataFrame, raw_roo
     bad = parsed.where(F.col("ragged")).select(*keys, "fields")
     for name, rows in (("records", good), ("quarantine", bad)):
         target = f"{raw_root.rstrip('/')}/{name}"
-        existing = _read_or_none(spark, target)
+        existing = read_existing(spark, target)
         if existing is not None:
             rows = rows.join(existing.select(*keys), [rows[k].eqNullSafe(existing[k]) for k in keys],
                              "left_anti")
