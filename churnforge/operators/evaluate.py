@@ -41,7 +41,8 @@ def confusion(scored: DataFrame, by: Sequence[str], threshold: float = 0.5,
 def rates(tp: Column, fp: Column, fn: Column) -> tuple[Column, Column, Column]:
     precision = _ratio(tp, tp + fp)
     recall = _ratio(tp, tp + fn)
-    f1 = _ratio(2 * precision * recall, precision + recall)
+    # From counts, so that equal F1 values are equal numbers and tie.
+    f1 = _ratio(2 * tp, 2 * tp + fp + fn)
     return precision, recall, f1
 
 

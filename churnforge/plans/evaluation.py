@@ -129,9 +129,9 @@ TUNE_THRESHOLD_SQL = f"""WITH {_BASE}, {_SWEEP.format(fold="0")},
 t AS (SELECT model_name, probability AS threshold,
   CASE WHEN (P - pos_below) + (N - neg_below) = 0 THEN 0.0
        ELSE (P - pos_below) / ((P - pos_below) + (N - neg_below)) END AS precision,
-  CASE WHEN P = 0 THEN 0.0 ELSE (P - pos_below) / P END AS recall FROM c),
-t2 AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
-  ELSE 2 * precision * recall / (precision + recall) END AS f1,
+  CASE WHEN P = 0 THEN 0.0 ELSE (P - pos_below) / P END AS recall,
+  2 * (P - pos_below) / (P - pos_below + N - neg_below + P) AS f1 FROM c WHERE P + N > 0),
+t2 AS (SELECT *,
   recall >= 0.6 AND precision >= 0.65 AS feasible FROM t)
 SELECT model_name, threshold, precision, recall, f1, feasible FROM (
   SELECT *, row_number() OVER (PARTITION BY model_name

@@ -55,3 +55,11 @@ def test_scores_of_zero_half_and_one(spark):
     assert (m["tp"], m["fp"], m["fn"], m["tn"]) == (2, 1, 0, 1)
     cal = {r["bin"]: r["rows"] for r in ev.calibration_curve(df, ["model_name"]).collect()}
     assert cal == {0: 1, 5: 2, 9: 1}
+
+
+def test_equal_f1_goes_to_the_higher_threshold(spark):
+    # At 0.8: 6 of 8 positives and 1 negatives; at 0.5: 8 and 4. Both F1 values are 12/15.
+    counts = [(0.8, 1, 6), (0.8, 0, 1), (0.5, 1, 2), (0.5, 0, 3), (0.1, 1, 0), (0.1, 0, 40)]
+    rows = [("m", y, p) for p, y, n in counts for _ in range(n)]
+    df = spark.createDataFrame(rows, "model_name string, label int, probability double")
+    assert ev.tune_threshold(df, ["model_name"]).first()["threshold"] == 0.8
