@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from churnforge.llm.textbuffers import slices
 
+HIDDEN = "script style noscript template svg select textarea iframe title".split()
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|select|textarea|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})\b[^>]*>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S | re.I)
+_TAGS = {name: re.compile(rf"<(/?){name}\b[^>]*>", re.I) for name in HIDDEN}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACES = re.compile(r"\s+")
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s "
@@ -37,6 +39,38 @@ _BAD_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comme
 ADJACENT, SAME_PARENT = 0.4, 0.8
 
 
+def _hidden_ends(page: str, name: str) -> dict[int, int]:
+    """Where each closed element of this name ends, by the place where it starts."""
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    for m in _TAGS[name].finditer(page):
+        if m[1]:
+            if opened:
+                ends[opened.pop()] = m.end()
+        elif not m[0].endswith("/>") and not (opened and name in ("script", "style")):  # these hold no elements
+            opened.append(m.start())
+    return ends
+
+
+def _markup(page: str) -> Iterator[tuple[re.Match, int]]:
+    """Tags, comments and hidden elements, each with the place where it ends. Of a hidden element
+    that is never closed only the tag goes, and the code after it if it is a script or style."""
+    ends: dict[str, dict[int, int]] = {}
+    end = 0
+    while m := _MARKUP.search(page, end):
+        end = m.end()
+        if m[1]:
+            name = m[1].lower()
+            if name not in ends:
+                ends[name] = _hidden_ends(page, name)
+            if m.start() in ends[name]:
+                end = ends[name][m.start()]
+            elif name in ("script", "style") and not m[0].endswith("/>"):
+                after = page.find("<", end)
+                end = after if after >= 0 else len(page)
+        yield m, end
+
+
 def page_blocks(page: str) -> tuple[list[str], list[float], list[int]]:
     """The page's text blocks in order, the classifier's score of each (the log-odds of being
     content) and the number of the element that each lies in."""
@@ -57,11 +91,11 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[int]]:
         parts.clear()
         linked = 0
 
-    for m in _MARKUP.finditer(page):
+    for m, after in _markup(page):
         if m.start() > end:
             parts.append(page[end: m.start()])
             linked += (m.start() - end) * (links > 0)
-        end = m.end()
+        end = after
         name = (m[3] or "").lower()
         if not name:
             if m[1]:

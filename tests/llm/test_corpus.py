@@ -219,6 +219,16 @@ def test_main_text_of_pages(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and len(got) == 4
 
 
+LONG = "A paragraph of the article that is long enough to be taken for content by its length alone, as it has many words."
+
+
+@pytest.mark.parametrize("start", [
+    "<html><head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title>", "<body><svg viewBox='0 0 1 1'/>",
+    "<body><iframe src='a'>", "<body><select>", "<body><script src='a'/>", "<body><script>var a = 1;", "<body><svg><svg></svg>"])
+def test_unclosed_elements_hide_no_text(start):
+    assert extraction.main_text(f"{start}<article><p>{LONG}</p><svg><text>x</text></svg><p>{LONG}</p></article>") == f"{LONG}\n{LONG}"
+
+
 def test_cut_is_the_cheapest():
     draw = np.random.default_rng(8)
     for _ in range(40):
