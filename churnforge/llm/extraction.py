@@ -31,11 +31,16 @@ _SPACES = re.compile(r"\s+")
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = set("article aside blockquote body div dl fieldset figure footer form header main nav ol section table ul".split())
-BOILERPLATE = {"nav", "aside", "footer", "form", "fieldset"}
 MAIN = {"article", "main"}
-_BAD_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|"
-                       r"form|header|login|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|search|share|"
-                       r"sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+BOILERPLATE = {"nav", "aside", "footer"}
+#: What an element says for (or against) the text in it. Forms may wrap whole pages, and names are chosen freely.
+MAIN_SCORE, TEASER_SCORE, FORM_SCORE, NAME_SCORE, BOILERPLATE_SCORE = 3.0, 1.0, -1.0, -2.0, -3.0
+#: Whole class names, ids and roles: "has-sidebar" or "article-header" say nothing against their element.
+_BAD_NAME = re.compile(r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|consent|disclaimer|disqus|footer|login|menu|modal|nav|navbar|"
+                       r"navigation|notice|popup|promo\w*|repl(?:y|ies)|search|sharing|sidebar|sponsor\w*|subscribe|widget|"
+                       r"(?:comments?|cookies?|newsletter|related|share|social)(?:[_-](?:area|banner|bar|box|buttons|form|icons|links|"
+                       r"list|notice|posts|section))?|site[_-](?:footer|header|nav))(?!\S)", re.I)
+_HEADER_NAME = re.compile(r"(?<!\S)header(?!\S)", re.I)
 ADJACENT, SAME_PARENT = 0.4, 0.8
 
 
@@ -75,7 +80,7 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[int]]:
     """The page's text blocks in order, the classifier's score of each (the log-odds of being
     content) and the number of the element that each lies in."""
     texts, scores, parents = [], [], []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, its kind (1 main, -1 boilerplate), number
+    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # element, its score, number
     parts: list[str] = []
     linked, links, elements, end = 0, 0, 0, 0
 
@@ -83,10 +88,10 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[int]]:
         nonlocal linked
         text = _SPACES.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            _, kind, number = stack[-1]
+            _, given, number = stack[-1]
             share = min(1.0, linked / len(text))
             texts.append(text)
-            scores.append(8.0 * kind - 3.0 * share + 0.5 * min(4.0, len(text) / 40) - 0.5)
+            scores.append(given - 3.0 * share + 0.5 * min(4.0, len(text) / 40) - 0.5)
             parents.append(number)
         parts.clear()
         linked = 0
@@ -116,13 +121,23 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[int]]:
                 del stack[depth:]
             continue
         links, elements = 0, elements + 1
-        kind = stack[-1][1]
+        given = stack[-1][1]
         named = " ".join(filter(None, (x for found in _NAMES.findall(m[4]) for x in found)))
-        if name in BOILERPLATE or name == "header" and kind < 1 or name not in MAIN | {"body"} and named and _BAD_NAME.search(named):
-            kind = -1
-        elif name in MAIN and kind == 0:
-            kind = 1
-        stack.append((name, kind, elements))
+        bad = bool(named and _BAD_NAME.search(named))
+        around = {element for element, _, _ in stack}
+        if name in MAIN:
+            # It counts whatever it lies in, unless it may be a comment: named so, or inside another article.
+            if given >= 0 or given > BOILERPLATE_SCORE and not bad and "article" not in around:
+                given = MAIN_SCORE
+            elif not bad and "article" not in around:
+                given = TEASER_SCORE  # a teaser, or the article after an unclosed menu: its links decide
+        elif name in BOILERPLATE or name == "header" and not around & MAIN:
+            given = BOILERPLATE_SCORE
+        elif name != "body" and (bad or named and not around & MAIN and _HEADER_NAME.search(named)):
+            given = min(given, NAME_SCORE)
+        elif name in ("form", "fieldset"):
+            given = min(given, FORM_SCORE)
+        stack.append((name, given, elements))
     parts.append(page[end:])
     close()
     return texts, scores, parents

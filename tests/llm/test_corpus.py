@@ -229,6 +229,19 @@ def test_unclosed_elements_hide_no_text(start):
     assert extraction.main_text(f"{start}<article><p>{LONG}</p><svg><text>x</text></svg><p>{LONG}</p></article>") == f"{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("start", [
+    "<form action='/'>", "<div class='layout has-sidebar'>", "<div class='no-sidebar'>", "<div class='widget'>", "<nav><a href='/'>Menu</a>"])
+def test_wrapped_articles_stay(start):
+    page = (f"{start}<article><div class='article-header'><h1>Headline</h1></div><p>{LONG}</p><p>{LONG}</p><aside>Aside</aside>"
+            f"<div class='comments'><article><p>{LONG} I agree.</p></article></div></article>")
+    assert extraction.main_text(page) == f"Headline\n{LONG}\n{LONG}"
+
+
+def test_long_text_in_a_form_stays_without_an_article():
+    page = f"<form><div><label>Search</label></div><div><p>{LONG} {LONG}</p><p>{LONG} {LONG}</p></div></form>"
+    assert extraction.main_text(page) == f"{LONG} {LONG}\n{LONG} {LONG}"
+
+
 def test_cut_is_the_cheapest():
     draw = np.random.default_rng(8)
     for _ in range(40):
