@@ -80,5 +80,5 @@ def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """The ten embeddings nearest to every twentieth one, by the distance of their binary codes."""
+    """The ten embeddings nearest to every twentieth one, by cosine distance."""
     return hamming.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 10)
