@@ -28,14 +28,20 @@ def keep_prose(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Rows without an
-    id stay. Only lists of ids are exchanged; texts are where an id is repeated."""
-    groups = jaccard.near_duplicate_groups(docs)
-    copies = broadcast_if_small(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    repeated = broadcast_if_small(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    firsts = docs.join(copies, "doc_id", "left_anti")
-    once = firsts.join(repeated, "doc_id", "left_anti")
-    several = firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """One row of each group of near copies: the one with the smallest id, or any if none has an
+    id. A row is known by a hash of its id and text, as ids may be missing or stand on several
+    texts. Only lists of such keys are exchanged; texts are where a row is repeated."""
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = jaccard.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    rows = groups.groupBy("row_key").agg(F.first("component_id").alias("component_id"), F.count("*").alias("n"))
+    ids = keyed.select("row_key", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    firsts = rows.join(ids, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    copies = broadcast_if_small(rows.join(firsts, "row_key", "left_anti").select("row_key"))
+    repeated = broadcast_if_small(rows.where("n > 1").select("row_key"))
+    kept = keyed.join(copies, "row_key", "left_anti")
+    once = kept.join(repeated, "row_key", "left_anti")
+    several = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
     return once.unionByName(several).select(*docs.columns)
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from churnforge.llm import extraction, jaccard, language_model, lexicon, linequality, packing, repeats, rules, sharding
 from churnforge.llm.bpe import BytePairEncoder
 
@@ -149,6 +150,15 @@ def test_near_duplicates_equal_brute_force(documents):
     assert jaccard.near_duplicate_groups(documents([])).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(documents, spark):
+    other, third = prose(200, 31), prose(200, 32)
+    rows = [(1, BASE), (5, other), (5, BASE + " more"), (7, third), (7, third + " more"), (7, third), (None, other), (None, BASE),
+            (None, PASSAGE), (None, PASSAGE), (None, PASSAGE + " "), (9, prose(80, 33))]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), "").collect()
+    assert {(r.doc_id, r.text) for r in kept if r.doc_id in (1, 5, 9)} == {(1, BASE), (5, other), (9, prose(80, 33))}
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "5", "7", "9", "None"]
+
+
 def test_search_finds_links_among_many_near_copies():
     draw = np.random.default_rng(3)
     sets = [np.unique(draw.choice(120, draw.integers(80, 120), replace=False)) for _ in range(60)]
