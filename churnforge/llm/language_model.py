@@ -1,11 +1,14 @@
 """A log-bilinear language model over a whole corpus, and a smoothed unigram baseline.
 
-The model predicts a token's class from the two tokens before it. Frequent tokens are classes
-of their own; others share a class by their last two bytes and take their part of it by their
-exact count in the corpus. So probabilities add up to one over all known tokens and one unknown
-token in each class. Every partition of the training texts fits the model by noise-contrastive
-estimation, and Spark averages the partitions' parameters. Scores are normalised over all
-classes with batched matrix products.
+The model predicts a token from the two tokens before it. Every word with enough occurrences has
+parameters of its own, so the vocabulary grows with the corpus. Prediction has two levels: first a
+token's class, then the token within it. The most frequent words are classes of their own; others
+share a class by their last two bytes, and the more words there are, the more classes. The rare
+words of a class stand together as one more member and divide its part by their exact counts in the
+corpus. So probabilities add up to one over all known tokens and one unknown token in each shared
+class. Every partition of the training texts fits the model by noise-contrastive estimation, and
+Spark averages the parameters over the partitions that met them. Scores are normalised over all
+classes, and over all members of a token's class, with batched matrix products.
 """
 
 from __future__ import annotations
@@ -21,10 +24,13 @@ from pyspark.sql import functions as F
 from churnforge.llm.textbuffers import LOWER, Words, slices
 from churnforge.session import run_folder
 
-WORD_CLASSES = 1000
+LEAST_COUNT = 20  # occurrences of a word with parameters of its own
+WORD_CLASSES = 256
 ENDING_CLASSES = 128
+CLASS_WORDS = 256  # in a shared class, on average at most
 SIZE = 16
 NOISE = 64
+NOISE_WITHIN = 4  # for each token, from its class
 BATCH = 2048
 SCORED = 256  # contexts at once, so that their scores stay in the processor's cache
 RATE = 0.1
@@ -45,80 +51,129 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class ClassModel:
-    """Parameters by class: a vector as context, one as target (``size`` each) and a bias; the
-    two places before a token weigh the context vectors by ``weights``, kept as rows of zeros
-    and vectors after the classes."""
+    """Parameters by member, a word or the rare words of a class: a vector as context, one as
+    target within its class (``size`` each) and a bias. The two places before a token weigh the
+    context vectors by a row each after the members and the start of a text. Rows with the
+    target vectors and biases of the classes follow."""
 
-    def __init__(self, noise: np.ndarray, table: np.ndarray | None = None):
-        self.noise = noise / noise.sum()
-        classes = len(noise)
+    def __init__(self, noise: np.ndarray, table: np.ndarray | None = None, group: np.ndarray | None = None):
+        self.noise = noise
+        self.members = len(noise)
+        self.group = np.arange(self.members) if group is None else group
+        self.class_noise = np.bincount(self.group, noise) / noise.sum()
+        self.within = np.log(noise / noise.sum() / self.class_noise[self.group])
+        self.by_class = np.argsort(self.group, kind="stable")
+        self.ends = np.cumsum(np.bincount(self.group))
+        self.starts = np.concatenate(([0], self.ends[:-1]))
+        self.top = self.members + 3
         if table is None:
             rng = np.random.default_rng(1)
-            table = np.zeros((classes + 3, 2 * SIZE + 1))
-            table[:classes + 1, :2 * SIZE] = rng.normal(0, 0.1, (classes + 1, 2 * SIZE))
-            table[:classes, -1] = np.log(self.noise)
-            table[-2:, :SIZE] = 1
+            table = np.zeros((self.top + len(self.class_noise), 2 * SIZE + 1))
+            table[:, :2 * SIZE] = rng.normal(0, 0.1, (len(table), 2 * SIZE))
+            table[:self.members, -1] = self.within
+            table[self.top:, -1] = np.log(self.class_noise)
+            table[self.top - 2: self.top, :SIZE] = 1
         self.table = table.astype(np.float32)
-        self.squares = np.ones_like(self.table)  # of the slopes so far; steps shrink with them
-        self.classes = classes
 
     def contexts(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Classes one and two places before each token; before a text stands class number
-        ``classes``."""
+        """Members one and two places before each token; before a text stands number ``members``."""
         one, two = np.roll(ids, 1), np.roll(ids, 2)
         heads = np.cumsum(counts) - counts
-        one[heads] = two[heads] = two[heads[counts > 1] + 1] = self.classes
+        one[heads] = two[heads] = two[heads[counts > 1] + 1] = self.members
         return one, two
 
-    def added(self, rows: tuple[np.ndarray, ...], parts: tuple[np.ndarray, ...]) -> np.ndarray:
-        """A table with each part's lines added up in the rows given for them."""
+    def step(self, columns: slice, rows: tuple[np.ndarray, ...], parts: tuple[np.ndarray, ...]) -> None:
+        """Adds each part's slopes up in the rows given for them and moves these rows."""
+        at, which = np.unique(np.concatenate(rows), return_inverse=True)
         values = np.concatenate(parts)
         width = values.shape[1]
-        cells = np.concatenate(rows)[:, None] * width + np.arange(width)
-        return np.bincount(cells.ravel(), values.ravel(), len(self.table) * width).reshape(-1, width)
+        slope = np.bincount((which[:, None] * width + np.arange(width)).ravel(), values.ravel(), len(at) * width).reshape(-1, width)
+        squares = self.squares[at, columns] + slope**2
+        self.squares[at, columns] = squares
+        self.table[at, columns] += np.float32(RATE) * slope / np.sqrt(squares)
 
     def train(self, ids: np.ndarray, counts: np.ndarray, rng: np.random.Generator) -> None:
-        """One pass of noise-contrastive estimation; each batch shares its noise."""
+        """One pass of noise-contrastive estimation; each batch shares its noise classes."""
+        if not hasattr(self, "squares"):
+            self.squares = np.ones_like(self.table)  # of the slopes so far; steps shrink with them
         context, target, bias = self.table[:, :SIZE], self.table[:, SIZE:-1], self.table[:, -1]
+        first, second = self.top - 2, self.top - 1
         one, two = self.contexts(ids, counts)
         order = rng.permutation(len(ids))
-        offset = np.log(NOISE * self.noise).astype(np.float32)
+        offset = np.log(NOISE * self.class_noise).astype(np.float32)
+        inner = (self.within + np.log(NOISE_WITHIN)).astype(np.float32)
+        total = np.concatenate(([0], np.cumsum(self.noise[self.by_class])))
+        shared = self.ends - self.starts > 1
         for k in range(0, len(order), BATCH):
             at = order[k: k + BATCH]
             word, near, far = ids[at], one[at], two[at]
-            noise = rng.choice(self.classes, NOISE, p=self.noise)
+            own = self.group[word]
+            noise = rng.choice(len(offset), NOISE, p=self.class_noise)
             a, b = context[near], context[far]
-            seen = a * context[-2] + b * context[-1]
-            right = 1 / (1 + np.exp(np.clip((seen * target[word]).sum(axis=1) + bias[word] - offset[word], -20, 20)))
-            wrong = -1 / (1 + np.exp(-np.clip(seen @ target[noise].T + bias[noise] - offset[noise], -20, 20)))
-            back = right[:, None] * target[word] + wrong @ target[noise]
-            slope = np.empty_like(self.table)
-            slope[:, SIZE:-1] = self.added((word, noise), (right[:, None] * seen, wrong.T @ seen))
-            slope[:, -1:] = self.added((word, noise), (right[:, None], wrong.sum(axis=0)[:, None]))
-            slope[:, :SIZE] = self.added((near, far), (back * context[-2], back * context[-1]))
-            slope[-2, :SIZE], slope[-1, :SIZE] = (back * a).sum(axis=0), (back * b).sum(axis=0)
-            self.squares += slope**2
-            self.table += np.float32(RATE) * slope / np.sqrt(self.squares)
+            seen = a * context[first] + b * context[second]
+            row, others = self.top + own, self.top + noise
+            right = _pull((seen * target[row]).sum(axis=1) + bias[row] - offset[own])
+            wrong = _pull(seen @ target[others].T + bias[others] - offset[noise]) - 1
+            back = right[:, None] * target[row] + wrong @ target[others]
+
+            some = np.flatnonzero(shared[own])
+            low, high = total[self.starts[own[some]]], total[self.ends[own[some]]]
+            drawn = np.searchsorted(total, low[:, None] + (high - low)[:, None] * rng.random((len(some), NOISE_WITHIN)), "right") - 1
+            drawn = np.clip(drawn, self.starts[own[some]][:, None], self.ends[own[some]][:, None] - 1)
+            met = np.concatenate((word[some][:, None], self.by_class[drawn]), axis=1)
+            vectors = target[met]
+            pull = _pull(np.einsum("ij,ikj->ik", seen[some], vectors) + bias[met] - inner[met])
+            pull[:, 1:] -= 1
+            back[some] += np.einsum("ik,ikj->ij", pull, vectors)
+
+            ones = np.ones((len(at), 1), np.float32)
+            seen = np.concatenate((seen, ones), axis=1)  # the last column is the bias
+            weights = context[[first, second]]
+            self.step(slice(SIZE, None), (row, others, met.ravel()), (
+                right[:, None] * seen, wrong.T @ seen, (pull[:, :, None] * seen[some][:, None]).reshape(-1, SIZE + 1)))
+            self.step(slice(0, SIZE), (near, far, np.array([first, second])), (
+                back * weights[0], back * weights[1], np.stack(((back * a).sum(axis=0), (back * b).sum(axis=0)))))
 
     def log_probabilities(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each token's class probability."""
-        context, target, bias = self.table[:, :SIZE], self.table[: self.classes, SIZE:-1], self.table[: self.classes, -1]
+        """Natural logarithm of each token's probability."""
+        context, target, bias = self.table[:, :SIZE], self.table[:, SIZE:-1], self.table[:, -1]
         one, two = self.contexts(ids, counts)
-        pair, which = np.unique(one * (self.classes + 1) + two, return_inverse=True)
-        seen = context[pair // (self.classes + 1)] * context[-2] + context[pair % (self.classes + 1)] * context[-1]
-        total = np.empty(len(pair), np.float32)
-        for k in range(0, len(pair), SCORED):
-            score = seen[k: k + SCORED] @ target.T
-            score += bias
-            top = score.max(axis=1)
-            score -= top[:, None]
-            total[k: k + SCORED] = top + np.log(np.exp(score, out=score).sum(axis=1))
-        return (seen[which] * target[ids]).sum(axis=1) + bias[ids] - total[which]
+        pair, which = np.unique(one * (self.members + 1) + two, return_inverse=True)
+        seen = context[pair // (self.members + 1)] * context[self.top - 2] + context[pair % (self.members + 1)] * context[self.top - 1]
+        own = self.group[ids]
+        row = self.top + own
+        total = _log_totals(seen, target[self.top:], bias[self.top:])
+        chance = (seen[which] * target[row]).sum(axis=1) + bias[row] - total[which]
+        by_class = np.argsort(own, kind="stable")
+        cuts = np.flatnonzero(np.diff(own[by_class])) + 1
+        for at in np.split(by_class, cuts):
+            members = self.by_class[self.starts[own[at[0]]]: self.ends[own[at[0]]]] if len(at) else at
+            if len(members) > 1:
+                here = seen[which[at]]
+                chance[at] += (here * target[ids[at]]).sum(axis=1) + bias[ids[at]] - _log_totals(here, target[members], bias[members])
+        return chance
+
+
+def _pull(x: np.ndarray) -> np.ndarray:
+    """How far a token's score is from telling it from noise, 0 to 1."""
+    return 1 / (1 + np.exp(np.clip(x, -20, 20)))
+
+
+def _log_totals(seen: np.ndarray, target: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum of all targets' exponential scores, for each context."""
+    total = np.empty(len(seen), np.float32)
+    for k in range(0, len(seen), SCORED):
+        score = seen[k: k + SCORED] @ target.T
+        score += bias
+        top = score.max(axis=1)
+        score -= top[:, None]
+        total[k: k + SCORED] = top + np.log(np.exp(score, out=score).sum(axis=1))
+    return total
 
 
-def _class_ids(common: np.ndarray, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-    return np.where(common[at] == hashes, at, len(common) + endings)
+def _member_ids(own: np.ndarray, hashes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
+    return np.where(own[at] == hashes, at, len(own) + shared)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -152,48 +207,58 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     counted = training.mapInArrow(count, "token bigint, ending bigint, n bigint")
     counts = stored(counted.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("c")), "counts")
-    by_ending = counts.groupBy("ending").agg(F.sum("c").alias("n"), F.count("*").alias("v")).toArrow().to_pylist()
-    n_all, v_all = sum(r["n"] for r in by_ending), sum(r["v"] for r in by_ending)
-    common = counts.where(F.col("c") >= max(2, COMMON_SHARE * n_all)).toArrow().to_pylist()
-    common.sort(key=lambda r: (r["token"] != int(END), -r["c"], r["token"]))
-    words = sorted(common[:WORD_CLASSES], key=lambda r: r["token"]) or [{"token": int(END), "ending": 0, "c": 0}]
-    own = np.array([r["token"] for r in words], np.int64)
-    rest = np.zeros((ENDING_CLASSES, 2))
-    for r in by_ending:
-        rest[r["ending"]] = r["n"], r["v"]
-    for r in words:
-        rest[r["ending"]] -= r["c"], r["c"] > 0
-    known = sorted((r["token"], r["c"]) for r in common) or [(int(END), 0)]
-    noise = np.concatenate(([r["c"] + 1.0 for r in words], rest.sum(axis=1) + 1))
-    shared = spark.sparkContext.broadcast((own, noise, np.array(known, np.int64), np.log10(rest.sum(axis=1) + 1)))
+    n_all, v_all = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    is_own = (F.col("c") >= LEAST_COUNT) | (F.col("token") == int(END))
+    known = counts.where(is_own | (F.col("c") >= max(2, COMMON_SHARE * n_all))).toArrow().sort_by("token")
+    token, ending, c = (known[name].to_numpy() for name in ("token", "ending", "c"))
+    if not len(token):
+        token, ending, c = np.array([int(END)]), np.array([0]), np.array([0])
+    mine = (c >= LEAST_COUNT) | (token == int(END))
+    own = token[mine]
+    splits = 1 + len(own) // (ENDING_CLASSES * CLASS_WORDS)
+    rest = np.zeros((ENDING_CLASSES * splits, 2))
+    by_class = counts.where(~is_own).groupBy((F.col("ending") * splits + F.pmod("token", F.lit(splits))).alias("class"))
+    for r in by_class.agg(F.sum("c").alias("n"), F.count("*").alias("v")).toArrow().to_pylist():
+        rest[r["class"]] = r["n"], r["v"]
+    alone = np.lexsort((own, -c[mine], own != int(END)))[:WORD_CLASSES]
+    group = len(alone) + ending[mine] * splits + own % splits
+    group[alone] = np.arange(len(alone))
+    group = np.concatenate((group, len(alone) + np.arange(len(rest))))
+    noise = np.concatenate((c[mine] + 1.0, rest.sum(axis=1) + 1))
+    shared = spark.sparkContext.broadcast((own, noise, group, splits, np.stack((token, c), axis=1), np.log10(rest.sum(axis=1) + 1)))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, noise, _, _ = shared.value
-        model, rng, seen = ClassModel(noise), np.random.default_rng(TaskContext.get().partitionId()), 0
+        own, noise, group, splits, _, _ = shared.value
+        model, rng, seen = ClassModel(noise, group=group), np.random.default_rng(TaskContext.get().partitionId()), 0
         for batch in batches:
             for _, data, offsets in slices(batch):
                 hashes, endings, sizes = tokens(data, offsets)
-                model.train(_class_ids(own, hashes, endings), sizes, rng)
+                model.train(_member_ids(own, hashes, endings * splits + hashes % splits), sizes, rng)
                 seen += len(hashes)
-        table = model.table.astype(float)
+        if not seen:
+            return
+        met = np.flatnonzero((model.squares > 1).any(axis=1))
+        table = model.table[met].astype(float)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(table))), pa.array(np.full(len(table), float(seen))), *(pa.array(c) for c in table.T)],
+            [pa.array(met), pa.array(np.full(len(table), float(seen))), *(pa.array(c) for c in table.T)],
             ["part", "seen", *columns])
 
     columns = [f"p{k}" for k in range(2 * SIZE + 1)]
     fitted = training.mapInArrow(train, ", ".join(["part bigint", "seen double", *(f"{c} double" for c in columns)]))
-    weighted = fitted.where("seen > 0").groupBy("part").agg(*[(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).alias(c) for c in columns])
-    table = weighted.toArrow().sort_by("part")
-    table = np.stack([table[c].to_numpy() for c in columns], axis=1) if len(table) else None
-    model = spark.sparkContext.broadcast(ClassModel(noise, table))
+    weighted = fitted.groupBy("part").agg(*[(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).alias(c) for c in columns])
+    table = weighted.toArrow()
+    model = ClassModel(noise, group=group)
+    model.table[table["part"].to_numpy()] = np.stack([table[c].to_numpy() for c in columns], axis=1)
+    model = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, _, known, share = shared.value
+        own, _, _, splits, known, share = shared.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for rows, data, offsets in slices(batch):
                 hashes, endings, sizes = tokens(data, offsets)
-                ids = _class_ids(own, hashes, endings)
+                endings = endings * splits + hashes % splits
+                ids = _member_ids(own, hashes, endings)
                 chance = model.value.log_probabilities(ids, sizes) / np.log(10)
                 chance = chance - np.where(ids >= len(own), share[endings], 0)
                 at = np.minimum(np.searchsorted(known[:, 0], hashes), len(known) - 1)

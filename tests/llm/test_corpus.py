@@ -205,6 +205,23 @@ def test_model_is_normalised():
     assert abs(total - 1) < 1e-5
 
 
+def test_members_of_a_class_are_told_apart_and_add_up_to_one():
+    model = language_model.ClassModel(np.array([5.0, 5, 5, 5, 1]), group=np.array([0, 1, 2, 2, 2]))
+    ids = np.tile([0, 2, 1, 3], 3000)
+    model.train(ids, np.full(3000, 4), np.random.default_rng(0))
+    chance = [[np.exp(model.log_probabilities(np.array([first, w]), np.array([2]))[1]) for w in range(5)] for first in (0, 1)]
+    assert np.allclose(np.sum(chance, axis=1), 1, atol=1e-5)
+    assert chance[0][2] > 3 * chance[0][3]
+
+
+def test_model_learns_words_beyond_the_most_frequent(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "WORD_CLASSES", 3)
+    rows = [(k, "red uvx " * 40 if k % 2 else "sun wvx " * 40) for k in range(1, 41)]
+    rows += [(100, "red uvx " * 9), (101, "red wvx " * 9)]
+    out = {r.doc_id: r.score for r in language_model.score_texts(documents(rows), F.col("doc_id") >= 100).collect()}
+    assert out[100] > out[101] + 1
+
+
 def test_language_scores(documents):
     rows = [(k, " ".join(f"{a} {a}x" for a in prose(80, k).split())) for k in range(60)] + [(70, None), (71, "Unheard-of")]
     out = {r.doc_id: r for r in language_model.score_texts(documents(rows), F.col("doc_id") % 5 == 0).collect()}
