@@ -14,7 +14,7 @@ import pkgutil
 import pytest
 
 import churnforge.plans
-from conftest import mismatches, rows_of, sql_rows
+from support import mismatches, rows_of, sql_rows
 
 
 def _cases():
