@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnforge.llm import (extraction, hamming, jaccard, language_model, lexicon, linequality, packing,
+from churnforge.llm import (extraction, forest, hamming, jaccard, language_model, lexicon, linequality, packing,
                             repeats, rules, sharding)
 from churnforge.session import read_table
 
@@ -44,6 +44,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return jaccard.near_duplicate_groups(read_table(spark, root, "documents"))
 
 
+def near_copies_by_word_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with the group of near copies, by shared word pairs, that each belongs to."""
+    return forest.near_copy_groups(read_table(spark, root, "documents"))
+
+
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of all documents without passages of 35 words that occur elsewhere."""
     kept = repeats.remove_repeats(read_table(spark, root, "documents"))
