@@ -62,16 +62,19 @@ def encode_target(c: Column, positive: str = "Yes", negative: str = "No") -> Col
             .otherwise(F.lit(None)).cast("int"))
 
 
-def clean_subscribers(raw: DataFrame) -> DataFrame:
-    """One typed, cleaned row per customer from the raw extract (21 columns)."""
+def clean_subscribers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed, cleaned row per customer from the raw extract (21 columns).
+
+    ``keep`` may add source_file and loaded_at of the row that was chosen.
+    """
     latest = latest_per_customer(raw)
-    typed = latest.select(*parsed_columns())
+    typed = latest.select(*parsed_columns(), *keep)
     return typed.select(
         *[F.col(c) for c in spec.CUSTOMER_COLUMNS if c not in ("TotalCharges", "Churn")],
         impute_total_charges(F.col("TotalCharges"), F.col("tenure"),
                              F.col("MonthlyCharges")).alias("TotalCharges"),
-        encode_target(F.col("Churn")).alias("Churn"),
-    ).select(*spec.CUSTOMER_COLUMNS)
+        encode_target(F.col("Churn")).alias("Churn"), *keep,
+    ).select(*spec.CUSTOMER_COLUMNS, *keep)
 
 
 def parsed_extract(raw: DataFrame, keep: Sequence[str] = ("loaded_at",)) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnforge.operators import clean as clean_ops
 from churnforge.operators import features as feat
 from churnforge.operators import profile as prof
+from churnforge.operators.survival import kaplan_meier
 from churnforge.plans.sqltext import CLEAN_SUBSCRIBERS_CTE, FEATURES_SELECT, TENURE_GROUP_SQL
 from churnforge.session import read_table
 
@@ -67,6 +68,12 @@ def numeric_correlations(spark: SparkSession, root: str) -> DataFrame:
     return prof.numeric_correlations(feat.with_features(clean_subscribers(spark, root)))
 
 
+def retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers of each contract type who stay beyond each month of tenure."""
+    known = clean_subscribers(spark, root).where("Churn is not null and tenure >= 0")
+    return kaplan_meier(known, ["Contract"], "tenure", "Churn")
+
+
 CLEAN_SUBSCRIBERS_SQL = f"WITH {CLEAN_SUBSCRIBERS_CTE}\nSELECT * FROM clean"
 
 SUBSCRIBER_FEATURES_SQL = f"""WITH {CLEAN_SUBSCRIBERS_CTE}
@@ -122,3 +129,9 @@ NUMERIC_CORRELATIONS_SQL = f"""WITH {CLEAN_SUBSCRIBERS_CTE}, feats AS (
   {_CORR_PAIRS})
 SELECT column_a, column_b, n,
   CASE WHEN n >= 2 AND NOT isnan(correlation) THEN correlation END AS correlation FROM pairs"""
+
+RETENTION_CURVE_SQL = f"""WITH {CLEAN_SUBSCRIBERS_CTE},
+n AS (SELECT Contract, tenure, count(*) AS customers, count(*) FILTER (WHERE Churn = 1) AS churned
+  FROM clean WHERE Churn IS NOT NULL AND tenure >= 0 GROUP BY 1, 2),
+r AS (SELECT *, CAST(sum(customers) OVER (PARTITION BY Contract ORDER BY tenure DESC) AS BIGINT) AS at_risk FROM n)
+SELECT Contract, tenure, at_risk, churned, product(1 - churned / at_risk) OVER (PARTITION BY Contract ORDER BY tenure) AS retention FROM r"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnforge.operators.clean import save_processed
 from churnforge.operators.logs import merge_outcomes, merge_predictions
 from churnforge.operators.quality import enforce
-from churnforge.plans import scoring
+from churnforge.plans import nightly, scoring
 from churnforge.plans.customers import clean_subscribers
 from churnforge.plans.datasets import save_splits, stratified_split
 from churnforge.plans.quality import quality_report
@@ -44,6 +44,7 @@ def refresh(spark: SparkSession, root: str, output: str, run: str, halt: bool =
     tables["customers"] = once("customers", clean_subscribers, save_processed)
     tables["splits"] = once("splits", stratified_split, save_splits)
     tables["customer_scores"] = once("customer_scores", scoring.score_customers_batch)
+    tables["retention_list"] = once("retention_list", lambda s, r: nightly.extract_scores(s, r, f"{output}/extracts"))
     tables["request_scores"] = once("request_scores", scoring.score_api_requests)
     tables["rejected_requests"] = once("rejected_requests", scoring.request_rejections)
     tables["feature_drift"] = once("feature_drift", scoring.monitor_feature_drift)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from churnforge import spec
 from churnforge.operators import encode, split
-from churnforge.operators.features import feature_columns, interaction_columns
+from churnforge.operators.features import FEATURE_COLUMNS, feature_columns, interaction_columns, with_features
 from churnforge.operators.logs import current_outcomes
+from churnforge.operators.releases import publish_tables, read_published
 from churnforge.plans.customers import clean_subscribers
 from churnforge.plans.sqltext import CLEAN_SUBSCRIBERS_CTE, FEATURES_SELECT
-from churnforge.session import read_table
+from churnforge.session import read_table, standing_folder
 
 
 def labelled(spark: SparkSession, root: str) -> DataFrame:
@@ -95,6 +96,36 @@ def ordinal_encoding(spark: SparkSession, root: str) -> DataFrame:
     return clean_subscribers(spark, root).select(spec.ID_COLUMN, F.inline(F.array(*cells)))
 
 
+def model_ready(customers: DataFrame) -> DataFrame:
+    """Split customers with gaps filled, outliers clipped and the seven features derived.
+
+    Fill values and fences come from the train customers only. Categories stay as they are.
+    """
+    train = customers.where("split = 'train'")
+    numbers = customers.withColumns({c: F.col(c).cast("double") for c in spec.NUMERIC_FEATURES})
+    filled = encode.fit_fill_values(train).apply(numbers)
+    fences = {c: f for c, f in encode.fit_fences(train).items() if f[0] is not None}
+    typed = encode.apply_fences(filled, fences).withColumn("SeniorCitizen", F.col("SeniorCitizen").cast("int"))
+    return with_features(typed).select(spec.ID_COLUMN, "split", *spec.SCORING_FIELDS, *FEATURE_COLUMNS, F.col("label").cast("int").alias(spec.TARGET_COLUMN))
+
+
+def features_and_target_sets(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Publish the customers' model-ready features and their churn labels as two tables of one
+    release; both joined again, with each customer's split.
+
+    Readers get them with ``read_published(spark, folder, "features")`` and ``"target"``.
+    """
+    folder = folder or standing_folder(spark, "model_sets", root)
+    ready = model_ready(split_customers(spark, root)).cache()
+    version = publish_tables(spark, {
+        "features": ready.drop("split", spec.TARGET_COLUMN), "target": ready.select(spec.ID_COLUMN, spec.TARGET_COLUMN),
+        "splits": ready.select(spec.ID_COLUMN, "split")}, folder)
+    columns = ready.columns
+    ready.unpersist()
+    features, target, splits = (read_published(spark, folder, t, version) for t in ("features", "target", "splits"))
+    return features.join(target, spec.ID_COLUMN).join(splits, spec.ID_COLUMN).select(*columns)
+
+
 CORRELATED_FEATURES = ("tenure", "MonthlyCharges", "TotalCharges", "avg_monthly_charge",
                        "num_addons", "tenure_x_monthly")
 
@@ -200,3 +231,15 @@ ORDINAL_ENCODING_SQL = f"""WITH {_SPLIT_CTE}, tr AS (SELECT * FROM splits WHERE
 {_LEVELS}
 SELECT vals.customerID, vals.column_name, CAST(COALESCE(ordered.idx, -1) AS INTEGER) AS code
 FROM vals LEFT JOIN ordered ON vals.column_name = ordered.column_name AND vals.v = ordered.level"""
+
+_FILLED = ", ".join(
+    [f"COALESCE({c}, (SELECT mode_of FROM modes WHERE column_name = '{c}')) AS {c}" for c in _CATS if c != "SeniorCitizen"]
+    + ["COALESCE(SeniorCitizen, CAST((SELECT mode_of FROM modes WHERE column_name = 'SeniorCitizen') AS INTEGER)) AS SeniorCitizen"]
+    + [f"""greatest(least(COALESCE(CAST({c} AS DOUBLE), (SELECT quantile_cont({c}, 0.5) FROM tr)),
+  (SELECT upper FROM fences WHERE column_name = '{c}')), (SELECT lower FROM fences WHERE column_name = '{c}')) AS {c}""" for c in spec.NUMERIC_FEATURES])
+
+FEATURES_AND_TARGET_SETS_SQL = f"""WITH {_SPLIT_CTE}, tr AS (SELECT * FROM splits WHERE split = 'train'),
+modes AS (SELECT column_name, fill_text AS mode_of FROM ({_MODES})),
+fences AS (SELECT column_name, lower, upper FROM ({OUTLIER_FENCES_SQL})),
+filled AS (SELECT customerID, split, Churn, {_FILLED} FROM splits)
+SELECT customerID, split, {", ".join(spec.SCORING_FIELDS)}, {FEATURES_SELECT}, Churn FROM filled"""

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge import spec
+from churnforge.operators import calibration, fairness
 from churnforge.operators import evaluate as ev
+from churnforge.plans.customers import clean_subscribers
+from churnforge.plans.sqltext import CLEAN_SUBSCRIBERS_CTE
 from churnforge.session import read_table
 
 MODEL = ["model_name"]
 THRESHOLD = 0.5
+FAIRNESS_ATTRIBUTES = ("gender", "SeniorCitizen")
 OFFER_COST = 50.0
 LIFETIME_VALUE = 1000.0
 
@@ -40,6 +44,19 @@ def probability_losses(spark: SparkSession, root: str) -> DataFrame:
     return ev.probability_losses(holdout(spark, root), MODEL)
 
 
+def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every model's scores as churn probabilities, calibrated on the other folds' outcomes."""
+    return calibration.calibrate(read_table(spark, root, "holdout_scores")).select(
+        "model_name", "customerID", "fold", "label", "probability", "calibrated")
+
+
+def fairness_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How often each model flags, finds and wrongly flags customers, by gender and senior status."""
+    scored = holdout(spark, root).where("label in (0, 1) and probability between 0 and 1")
+    people = clean_subscribers(spark, root).select("customerID", *FAIRNESS_ATTRIBUTES)
+    return fairness.group_rates(scored.join(people, "customerID", "left"), MODEL, FAIRNESS_ATTRIBUTES, THRESHOLD)
+
+
 def calibration_curve(spark: SparkSession, root: str) -> DataFrame:
     """Mean predicted probability against observed churn in ten score bins per model."""
     return ev.calibration_curve(holdout(spark, root), MODEL)
@@ -162,3 +179,15 @@ SELECT model_name, auc, recall, precision, accuracy, brier,
 FOLD_METRIC_SUMMARY_SQL = f"""WITH {_BASE}, {_SWEEP.format(fold="fold")}
 SELECT model_name, count(*) AS folds, avg(auc) AS mean_auc, stddev_pop(auc) AS std_auc,
   min(auc) AS min_auc, max(auc) AS max_auc FROM a WHERE auc IS NOT NULL GROUP BY 1"""
+
+FAIRNESS_AUDIT_SQL = f"""WITH {CLEAN_SUBSCRIBERS_CTE},
+s AS (SELECT h.*, c.gender, CAST(c.SeniorCitizen AS VARCHAR) AS senior FROM holdout_scores h LEFT JOIN clean c USING (customerID)
+  WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1),
+l AS (SELECT model_name, 'gender' AS attribute, gender AS group_value, label, probability >= {THRESHOLD} AS flag FROM s
+  UNION ALL SELECT model_name, 'SeniorCitizen', senior, label, probability >= {THRESHOLD} FROM s),
+every AS (SELECT model_name, avg(CAST(probability >= {THRESHOLD} AS INTEGER)) AS recall_of_all FROM s WHERE label = 1 GROUP BY 1)
+SELECT model_name, attribute, group_value, count(*) AS customers, count(*) FILTER (WHERE label = 1) AS churners,
+  avg(CAST(flag AS INTEGER)) AS flagged_share, avg(CAST(flag AS INTEGER)) FILTER (WHERE label = 1) AS recall,
+  avg(CAST(flag AS INTEGER)) FILTER (WHERE label = 0) AS false_positive_rate, avg(label) FILTER (WHERE flag) AS precision,
+  avg(CAST(flag AS INTEGER)) FILTER (WHERE label = 1) - any_value(recall_of_all) AS recall_gap
+FROM l LEFT JOIN every USING (model_name) GROUP BY ALL"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge import spec
-from churnforge.session import read_table, run_folder
+from churnforge.session import read_table, standing_folder
 from churnforge.sources import archives, csvfiles, fetch, ingest, landing
+from churnforge.sources.extracts import take_in
 
 LANDING_ROOT = landing.DEFAULT_LANDING_ROOT
 
@@ -101,16 +102,17 @@ def quarantined_csv_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_raw_members(spark: SparkSession, root: str) -> DataFrame:
-    """Copy each validated archive's primary CSV into a raw zone; the zone afterwards."""
-    zone = run_folder(spark, "raw_members")
+    """Copy each validated archive's primary CSV into the raw zone of this data root; the zone
+    afterwards. Names that are already there stay as they are."""
+    zone = standing_folder(spark, "raw_members", root)
     return ingest.land_raw_members(spark, _manifest(spark, root), _landing(spark, root), zone)
 
 
 def ingest_landed_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Verify, unpack and parse every enabled landed dataset; the records landed."""
-    raw_root = run_folder(spark, "ingest")
-    return ingest.ingest(spark, _manifest(spark, root), _landing(spark, root), raw_root) \
-        .select("dataset", "member", "record", *spec.CUSTOMER_COLUMNS)
+    """Verify, unpack and parse the enabled datasets that are new in the landing folder; the
+    records of all accepted ones."""
+    records = take_in(spark, _manifest(spark, root), _landing(spark, root), standing_folder(spark, "extracts", root))
+    return records.select("dataset", "member", "record", *spec.CUSTOMER_COLUMNS)
 
 
 FILE_CHECKSUMS_SQL = "SELECT path, lower(sha256(content)) AS sha256 FROM landing_files"

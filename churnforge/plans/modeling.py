@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnforge import spec
-from churnforge.operators import encode, evaluate, split, train
+from churnforge.operators import encode, evaluate, linear, releases, split, train
 from churnforge.operators.boosting import staged_auc, stopping_round
 from churnforge.operators.features import FEATURE_COLUMNS, with_features
-from churnforge.plans.datasets import split_customers
-from churnforge.session import run_folder
+from churnforge.plans import scoring
+from churnforge.plans.datasets import merge_churn_outcomes, split_customers, time_ordered_splits
+from churnforge.session import run_folder, standing_folder
 
 KEY = spec.ID_COLUMN
 OUT = (KEY, "label")
@@ -182,6 +183,39 @@ def train_churn_model(spark: SparkSession, root: str) -> DataFrame:
     return test_scores.withColumn("model_name", F.lit(chosen))
 
 
+def retrain_on_outcomes(spark: SparkSession, root: str, registry: str | None = None) -> DataFrame:
+    """Retrain on observed outcomes, test on the latest ones against the production model, and
+    release the new model only if it passes.
+
+    The new model learns from all but the last of six blocks of outcomes in time and is tested on
+    that one. It is released in ``registry`` if its AUC beats the production model's and it meets
+    the promotion floors at a threshold of 0.5; otherwise the model released before stays current.
+    """
+    registry = registry or standing_folder(spark, "models", root)
+    last = time_ordered_splits(spark, root).where("fold = 5").select(KEY, "role")
+    labels = merge_churn_outcomes(spark, root).select(KEY, F.col("churned").alias("label"))
+    known = scoring.scorable(spark, root).drop(spec.TARGET_COLUMN).join(last, KEY).join(labels, KEY).cache()
+    test = known.where("role = 'test'").drop("role")
+    bundle = fit_logistic(known.where("role = 'train'").drop("role"))
+
+    new = _scored(bundle, test).cache()
+    production = linear.score(scoring.production_model(spark, root), test, keep=["label"]).withColumnRenamed("churn_probability", "probability")
+    new_auc, old_auc = _auc_of(new), _auc_of(production)
+    rates = evaluate.classification_metrics(new, [], 0.5).select("recall", "precision").first()
+    floors = spec.PROMOTION_FLOORS
+    better = new_auc is not None and old_auc is not None and new_auc > old_auc
+    promoted = better and new_auc >= floors["auc"] and all((rates[m] or 0.0) >= floors[m] for m in ("recall", "precision"))
+    metrics = {"auc": new_auc, "production_auc": old_auc, **(rates.asDict() if rates else {}), "promoted": promoted}
+    version = releases.register_model(spark, registry, bundle, metrics)
+    if promoted:
+        releases.release(spark, registry, version, metrics)
+
+    saved = _scored(releases.registered_model(spark, registry, version), test)
+    return production.select(KEY, "label", F.col("probability").alias("production_probability")).join(
+        saved.select(KEY, F.col("probability").alias("retrained_probability")), KEY).withColumns(
+        {"better": F.lit(better), "promoted": F.lit(promoted)})
+
+
 # Search spaces per candidate: ("log", lo, hi) log-uniform, ("int", lo, hi) uniform
 # integers, or a list of choices.
 SEARCH_SPACES = {

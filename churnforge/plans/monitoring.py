@@ -49,6 +49,20 @@ def prediction_outcome_distribution(spark: SparkSession, root: str) -> DataFrame
                     "mean_probability", "customers"))
 
 
+def customer_churn_risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How each customer's logged churn probability moved within a month, first to latest prediction.
+
+    First and latest are a min and a max over structs, so a customer who is scored all day
+    collapses before the shuffle.
+    """
+    p = _predictions(spark, root, "customerID", "scored_at", "churn_probability").where("customerID is not null")
+    scored = F.struct("scored_at", "prediction_id", "churn_probability")
+    ends = p.groupBy("customerID", utc_month(F.col("scored_at")).alias("month")).agg(
+        F.count("*").alias("predictions"), F.min(scored)["churn_probability"].alias("first_probability"),
+        F.max(scored)["churn_probability"].alias("latest_probability"))
+    return ends.withColumn("change", F.expr("latest_probability - first_probability"))
+
+
 def monitor_model_performance(spark: SparkSession, root: str) -> DataFrame:
     """Deployed model quality per month and version against observed churn outcomes.
 
@@ -184,3 +198,10 @@ def model_performance_change(spark: SparkSession, root: str) -> DataFrame:
 def prediction_shift_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Warning rows for months whose logged score distribution shifted (PSI above 0.2)."""
     return service.drift_alerts(prediction_drift(spark, root))
+
+CUSTOMER_CHURN_RISK_TREND_SQL = f"""WITH {_PRED},
+t AS (SELECT customerID, date_trunc('month', scored_at AT TIME ZONE 'UTC')::DATE AS month, count(*) AS predictions,
+  first(churn_probability ORDER BY scored_at, prediction_id) AS first_probability,
+  last(churn_probability ORDER BY scored_at, prediction_id) AS latest_probability
+  FROM p WHERE customerID IS NOT NULL GROUP BY 1, 2)
+SELECT *, latest_probability - first_probability AS change FROM t"""

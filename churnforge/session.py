@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -57,6 +58,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def standing_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder under the work root that a job keeps for one data root, the same in every run."""
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()}"
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     jvm = spark._jvm

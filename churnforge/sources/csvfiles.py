@@ -28,11 +28,26 @@ def decode(content: bytes) -> str:
 
 
 def read_records(content: bytes) -> list[list[str]]:
-    """All records of a CSV text; blank lines are not records."""
+    """All records of a CSV text. A line outside quotes that is empty or holds only spaces and
+    tabs is no record; a quoted blank field is one."""
     text = decode(content)
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-    return [r for r in reader if r]
+    records: list[list[str]] = []
+
+    def lines() -> Iterator[str]:
+        finished = 0  # records that were complete when the last line was handed on
+        begins = True
+        for line in io.StringIO(text, newline=""):
+            if begins or len(records) > finished:
+                begins = not line.strip(" \t\r\n")
+                if begins:
+                    continue
+                finished = len(records)
+            yield line
+
+    for record in csv.reader(lines(), strict=False):
+        records.append(record)
+    return records
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
