@@ -71,12 +71,15 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet.
+def read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet. A table
+    whose files may all be empty needs its ``schema``.
 
     A table that exists but can't be read raises, so that no merge takes it for an absent one.
     """
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     written = fs.exists(folder) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(folder))
-    return spark.read.parquet(path) if written else None
+    if not written:
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)

@@ -20,6 +20,9 @@ from churnforge.sources import ingest
 
 log = logging.getLogger(__name__)
 
+_CELLS = ", ".join(f"{c} string" for c in spec.CUSTOMER_COLUMNS)
+RECORDS = f"dataset string, member string, record long, fields int, {_CELLS}, batch string, ragged boolean"
+
 
 def landed_datasets(manifest: DataFrame, landing: DataFrame) -> DataFrame:
     """Enabled datasets that have landed: their manifest entry, file and ``version``, a digest of both."""
@@ -42,9 +45,9 @@ def take_in(spark: SparkSession, manifest: DataFrame, landing: DataFrame, state:
     """Check, unpack and parse the datasets that are new since the last run; return the records of
     all datasets that stand accepted now.
 
-    Under ``state``: ``records`` and ``quarantine`` (records with the wrong field count), by
-    batch, and ``ledger``, with every check of every finished dataset. Blocked datasets are
-    logged as warnings. Returned columns: dataset, source_file, loaded_at, member, record, and
+    Under ``state``: ``records``, by batch, with those of the wrong field count set apart as
+    ragged (see quarantined), and ``ledger``, with every check of every finished dataset. Blocked
+    datasets are logged as warnings. Returned columns: dataset, source_file, loaded_at, member, record, and
     the customer columns as text.
     """
     current = landed_datasets(manifest, landing)
@@ -56,8 +59,7 @@ def take_in(spark: SparkSession, manifest: DataFrame, landing: DataFrame, state:
         files = landing.where(F.col("modificationTime") >= F.lit(oldest)).join(fresh.select(F.col("dest").alias("path")).distinct(), "path", "left_semi")
         report = ingest.ingest_report(manifest.join(fresh.select("dataset"), "dataset", "left_semi"), files).cache()
         parsed = ingest.ingest_records(manifest, files, report)
-        parsed.where("not ragged").drop("fields", "ragged").write.parquet(f"{state}/records/batch={batch}")
-        parsed.where("ragged").select("dataset", "member", "record", "fields").write.parquet(f"{state}/quarantine/batch={batch}")
+        parsed.write.partitionBy("ragged").parquet(f"{state}/records/batch={batch}")
         for r in report.where("not accepted").select("dataset", "dest").collect():
             log.warning("dataset %s is blocked by a failed check of %s", r["dataset"], r["dest"])
         report.join(fresh.select("dataset", "version"), "dataset").withColumn("batch", F.lit(batch)) \
@@ -66,9 +68,16 @@ def take_in(spark: SparkSession, manifest: DataFrame, landing: DataFrame, state:
     fresh.unpersist()
     accepted = current.join(_ledger(spark, state).where("accepted"), "version").select(
         "dataset", "batch", F.col("dest").alias("source_file"), F.col("modificationTime").alias("loaded_at"))
-    records = read_existing(spark, f"{state}/records")
-    if records is None:
-        cells = ", ".join(f"{c} string" for c in spec.CUSTOMER_COLUMNS)
-        records = spark.createDataFrame([], f"dataset string, member string, record long, {cells}, batch string")
-    return records.join(accepted, ["dataset", "batch"]).select(
+    return _records(spark, state).where("not ragged").join(accepted, ["dataset", "batch"]).select(
         "dataset", "source_file", "loaded_at", "member", "record", *spec.CUSTOMER_COLUMNS)
+
+
+def _records(spark: SparkSession, state: str) -> DataFrame:
+    records = read_existing(spark, f"{state}/records", RECORDS)
+    return spark.createDataFrame([], RECORDS) if records is None else records
+
+
+def quarantined(spark: SparkSession, state: str) -> DataFrame:
+    """Records of finished batches whose field count differs from their header's."""
+    finished = _ledger(spark, state).select("batch").distinct()
+    return _records(spark, state).where("ragged").join(finished, "batch").select("dataset", "member", "record", "fields")

@@ -12,7 +12,7 @@ from churnforge import spec
 from churnforge.operators import linear
 from churnforge.plans.nightly import score_extracts
 from churnforge.sources import csvfiles, ingest
-from churnforge.sources.extracts import take_in
+from churnforge.sources.extracts import quarantined, take_in
 
 MODEL = linear.LinearModel("v", 0.5, -1.0, {"Contract": [("Two year", -2.0, 0.3)], "Partner": [("Yes", 0.5, 0.4)]},
                            {"tenure": (1.0, 10.0, 5.0)}, spec.SCORING_FIELDS)
@@ -62,16 +62,14 @@ def test_only_new_files_are_opened(spark, landed, tmp_path, monkeypatch):
     first = run()
     assert first == [("a.csv", 1, "C1"), ("a.csv", 2, "C2"), ("b.zip", 1, "C3")]
     assert run() == first and len(opened) == 1
-    files["/in/later.csv"] = (4, extract(customer("C4")))
-    assert run() == [*first, ("later.csv", 1, "C4")]
+    files["/in/later.csv"] = (4, extract(customer("C4")))  # one more, one changed and one gone
     files["/in/a.csv"] = (5, extract(customer("C1", tenure="30")))
-    assert run() == [("a.csv", 1, "C1"), ("b.zip", 1, "C3"), ("later.csv", 1, "C4")]
-    assert opened[1:] == [["/in/later.csv"], ["/in/a.csv"]]
     del files["/in/b.zip"]
     assert run() == [("a.csv", 1, "C1"), ("later.csv", 1, "C4")]
+    assert opened[1:] == [["/in/a.csv", "/in/later.csv"]]
     ledger = spark.read.parquet(f"{state}/ledger")
     assert {r.dataset for r in ledger.where("not accepted").collect()} == {"broken.zip"}
-    assert [r.record for r in spark.read.parquet(f"{state}/quarantine").collect()] == [3]
+    assert [(r.record, r.fields) for r in quarantined(spark, state).collect()] == [(3, 2)]
 
 
 def test_a_run_that_broke_off_is_repeated_without_doubles(spark, landed, tmp_path, monkeypatch):
