@@ -51,21 +51,24 @@ def take_in(spark: SparkSession, manifest: DataFrame, landing: DataFrame, state:
     the customer columns as text.
     """
     current = landed_datasets(manifest, landing)
-    fresh = current.join(_ledger(spark, state), "version", "left_anti").select("dataset", "dest", "version", "modificationTime").cache()
+    fresh = current.join(_ledger(spark, state), "version", "left_anti").select("dataset", "dest", "version", "modificationTime")
     oldest = fresh.agg(F.min("modificationTime")).first()[0]
     if oldest is not None:
         batch = uuid.uuid4().hex
+
+        def stored(frame: DataFrame, name: str) -> DataFrame:
+            frame.write.parquet(f"{state}/{name}/{batch}")
+            return spark.read.parquet(f"{state}/{name}/{batch}")
+
+        fresh = stored(fresh, "new")
         # The plain bound on the time of change reaches the scan, so older files are not read.
         files = landing.where(F.col("modificationTime") >= F.lit(oldest)).join(fresh.select(F.col("dest").alias("path")).distinct(), "path", "left_semi")
-        report = ingest.ingest_report(manifest.join(fresh.select("dataset"), "dataset", "left_semi"), files).cache()
-        parsed = ingest.ingest_records(manifest, files, report)
-        parsed.write.partitionBy("ragged").parquet(f"{state}/records/batch={batch}")
+        report = stored(ingest.ingest_report(manifest.join(fresh.select("dataset"), "dataset", "left_semi"), files), "reports")
+        ingest.ingest_records(manifest, files, report).write.partitionBy("ragged").parquet(f"{state}/records/batch={batch}")
         for r in report.where("not accepted").select("dataset", "dest").collect():
             log.warning("dataset %s is blocked by a failed check of %s", r["dataset"], r["dest"])
         report.join(fresh.select("dataset", "version"), "dataset").withColumn("batch", F.lit(batch)) \
             .withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(f"{state}/ledger")
-        report.unpersist()
-    fresh.unpersist()
     accepted = current.join(_ledger(spark, state).where("accepted"), "version").select(
         "dataset", "batch", F.col("dest").alias("source_file"), F.col("modificationTime").alias("loaded_at"))
     return _records(spark, state).where("not ragged").join(accepted, ["dataset", "batch"]).select(
