@@ -63,7 +63,10 @@ def take_in(spark: SparkSession, manifest: DataFrame, landing: DataFrame, state:
         fresh = stored(fresh, "new")
         # The plain bound on the time of change reaches the scan, so older files are not read.
         files = landing.where(F.col("modificationTime") >= F.lit(oldest)).join(fresh.select(F.col("dest").alias("path")).distinct(), "path", "left_semi")
-        report = stored(ingest.ingest_report(manifest.join(fresh.select("dataset"), "dataset", "left_semi"), files), "reports")
+        wanted = manifest.join(fresh.select("dataset"), "dataset", "left_semi")
+        # Each step reads what the one before has written, so that plans stay small.
+        checks = stored(ingest.dataset_checks(wanted, files), "checks")
+        report = stored(ingest.ingest_report(wanted, files, checks), "reports")
         ingest.ingest_records(manifest, files, report).write.partitionBy("ragged").parquet(f"{state}/records/batch={batch}")
         for r in report.where("not accepted").select("dataset", "dest").collect():
             log.warning("dataset %s is blocked by a failed check of %s", r["dataset"], r["dest"])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge import spec
-from churnforge.session import read_existing
+from churnforge.session import read_existing, run_folder
 from churnforge.sources import archives, csvfiles
 
 
@@ -42,7 +42,10 @@ def dataset_checks(manifest: DataFrame, landing: DataFrame) -> DataFrame:
     content = landing.join(sized, "path", "left_semi").select("path", "content")
 
     digests = content.select(F.col("path").alias("dest"), F.sha2("content", 256).alias("actual"))
-    members = archives.archive_members(content, check_crc=True, keep_empty=True).cache()
+    # Written once: each of the checks below reads the listing, and archives are opened a single time.
+    listing = run_folder(landing.sparkSession, "archive_members")
+    archives.archive_members(content, check_crc=True, keep_empty=True).write.parquet(listing)
+    members = landing.sparkSession.read.parquet(listing)
     integrity = archives.archive_integrity(members)
     unsafe = archives.unsafe_members(members).select("path").distinct().withColumn("_unsafe", F.lit(True))
     verdict = (integrity.join(unsafe, "path", "left")
@@ -150,9 +153,12 @@ def _csv_sources(checks: DataFrame, landing: DataFrame) -> DataFrame:
     return plain.unionByName(packed)
 
 
-def ingest_report(manifest: DataFrame, landing: DataFrame) -> DataFrame:
-    """Per enabled dataset: every check, the CSV verdict and whether it is accepted."""
-    checks = dataset_checks(manifest, landing)
+def ingest_report(manifest: DataFrame, landing: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+    """Per enabled dataset: every check, the CSV verdict and whether it is accepted.
+
+    ``checks`` are those of dataset_checks, if they have been written already.
+    """
+    checks = dataset_checks(manifest, landing) if checks is None else checks
     format_ok = (F.when(F.col("kind") == "csv", F.lit(True))
                  .when(F.col("kind") == "zip", F.coalesce(F.col("archive_ok"), F.lit(False))
                        & F.coalesce(F.col("required_ok"), F.lit(True))

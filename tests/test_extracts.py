@@ -50,8 +50,8 @@ def landed(spark):
 
 def test_only_new_files_are_opened(spark, landed, tmp_path, monkeypatch):
     opened = []
-    report = ingest.ingest_report
-    monkeypatch.setattr(ingest, "ingest_report", lambda m, f: opened.append(sorted(r.path for r in f.select("path").collect())) or report(m, f))
+    checks = ingest.dataset_checks
+    monkeypatch.setattr(ingest, "dataset_checks", lambda m, f: opened.append(sorted(r.path for r in f.select("path").collect())) or checks(m, f))
     files = {"/in/a.csv": (1, extract(customer("C1"), "", " \t", customer("C2"), "too,short")), "/in/b.zip": (2, zipped(extract(customer("C3")))),
              "/in/broken.zip": (2, b"no archive"), "/off/c.csv": (3, extract(customer("C9")))}
     state = str(tmp_path)
