@@ -1,14 +1,15 @@
 """A log-bilinear language model over a whole corpus, and a smoothed unigram baseline.
 
 The model predicts a token from the two tokens before it. Every word with enough occurrences has
-parameters of its own, so the vocabulary grows with the corpus. Prediction has two levels: first a
-token's class, then the token within it. The most frequent words are classes of their own; others
-share a class by their last two bytes, and the more words there are, the more classes. The rare
+parameters of its own (in very large corpora, every word with a certain share of it). Prediction
+has two levels: first a token's class, then the token within it. The most frequent words are classes
+of their own; others share a class by their last two bytes, and the more words there are, the more classes. The rare
 words of a class stand together as one more member and divide its part by their exact counts in the
 corpus. So probabilities add up to one over all known tokens and one unknown token in each shared
-class. Every partition of the training texts fits the model by noise-contrastive estimation, and
-Spark averages the parameters over the partitions that met them. Scores are normalised over all
-classes, and over all members of a token's class, with batched matrix products.
+class. Copies of the model learn from parts of the training texts by noise-contrastive estimation,
+and Spark averages the parameters over the copies that met them. Their number follows the size of the
+corpus against that of the model, so what they send stays below a fixed share of the text. Scores are
+normalised over all classes, and over all members of a token's class, with batched matrix products.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ BATCH = 2048
 SCORED = 256  # contexts at once, so that their scores stay in the processor's cache
 RATE = 0.1
 COMMON_SHARE = 2e-6
+OWN_SHARE = 2e-7  # least share of all tokens for parameters of its own, so that the model stays bounded
+TOKENS_PER_ROW = 20  # that a copy of the model learns from, for each row of parameters that it sends
+BLOCK = 64  # rows of parameters sent together
 END = np.uint64(1)
 
 
@@ -73,7 +77,13 @@ class ClassModel:
             table[:self.members, -1] = self.within
             table[self.top:, -1] = np.log(self.class_noise)
             table[self.top - 2: self.top, :SIZE] = 1
-        self.table = table.astype(np.float32)
+        self.context = np.ascontiguousarray(table[:, :SIZE], np.float32)
+        self.target = np.ascontiguousarray(table[:, SIZE:], np.float32)  # with the bias last
+
+    @property
+    def table(self) -> np.ndarray:
+        """All parameters, a row per member and class."""
+        return np.concatenate((self.context, self.target), axis=1)
 
     def contexts(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Members one and two places before each token; before a text stands number ``members``."""
@@ -82,21 +92,30 @@ class ClassModel:
         one[heads] = two[heads] = two[heads[counts > 1] + 1] = self.members
         return one, two
 
-    def step(self, columns: slice, rows: tuple[np.ndarray, ...], parts: tuple[np.ndarray, ...]) -> None:
-        """Adds each part's slopes up in the rows given for them and moves these rows."""
+    def step(self, table: np.ndarray, squares: np.ndarray, rows: tuple[np.ndarray, ...], parts: tuple[np.ndarray, ...]) -> None:
+        """Adds each part's slopes (a line per column) up in the rows given for them and moves these rows."""
         at, which = np.unique(np.concatenate(rows), return_inverse=True)
-        values = np.concatenate(parts)
-        width = values.shape[1]
-        slope = np.bincount((which[:, None] * width + np.arange(width)).ravel(), values.ravel(), len(at) * width).reshape(-1, width)
-        squares = self.squares[at, columns] + slope**2
-        self.squares[at, columns] = squares
-        self.table[at, columns] += np.float32(RATE) * slope / np.sqrt(squares)
+        sums = np.zeros((table.shape[1], len(at)), np.float32)
+        begin = 0
+        for part in parts:
+            here = which[begin: begin + part.shape[1]]
+            begin += part.shape[1]
+            for total, values in zip(sums, part):
+                np.add.at(total, here, values)
+        slope = np.ascontiguousarray(sums.T)
+        size = squares.take(at, axis=0)
+        size += slope * slope
+        squares[at] = size
+        slope *= np.float32(RATE)
+        slope /= np.sqrt(size, out=size)
+        slope += table.take(at, axis=0)
+        table[at] = slope
 
     def train(self, ids: np.ndarray, counts: np.ndarray, rng: np.random.Generator) -> None:
         """One pass of noise-contrastive estimation; each batch shares its noise classes."""
         if not hasattr(self, "squares"):
-            self.squares = np.ones_like(self.table)  # of the slopes so far; steps shrink with them
-        context, target, bias = self.table[:, :SIZE], self.table[:, SIZE:-1], self.table[:, -1]
+            self.squares = np.ones_like(self.context), np.ones_like(self.target)  # of the slopes so far; steps shrink with them
+        context, target, bias = self.context, self.target[:, :-1], self.target[:, -1]
         first, second = self.top - 2, self.top - 1
         one, two = self.contexts(ids, counts)
         order = rng.permutation(len(ids))
@@ -126,17 +145,17 @@ class ClassModel:
             pull[:, 1:] -= 1
             back[some] += np.einsum("ik,ikj->ij", pull, vectors)
 
-            ones = np.ones((len(at), 1), np.float32)
-            seen = np.concatenate((seen, ones), axis=1)  # the last column is the bias
-            weights = context[[first, second]]
-            self.step(slice(SIZE, None), (row, others, met.ravel()), (
-                right[:, None] * seen, wrong.T @ seen, (pull[:, :, None] * seen[some][:, None]).reshape(-1, SIZE + 1)))
-            self.step(slice(0, SIZE), (near, far, np.array([first, second])), (
-                back * weights[0], back * weights[1], np.stack(((back * a).sum(axis=0), (back * b).sum(axis=0)))))
+            seen = np.concatenate((seen.T, np.ones((1, len(at)), np.float32)))  # the last line is the bias
+            weights = context[[first, second]].T
+            up = np.ascontiguousarray(back.T)
+            self.step(self.target, self.squares[1], (row, others, *met.T), (
+                right * seen, seen @ wrong, *(seen[:, some] * p for p in pull.T)))
+            self.step(self.context, self.squares[0], (near, far, np.array([first, second])), (
+                up * weights[:, :1], up * weights[:, 1:], np.stack(((back * a).sum(axis=0), (back * b).sum(axis=0)), axis=1)))
 
     def log_probabilities(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Natural logarithm of each token's probability."""
-        context, target, bias = self.table[:, :SIZE], self.table[:, SIZE:-1], self.table[:, -1]
+        context, target, bias = self.context, self.target[:, :-1], self.target[:, -1]
         one, two = self.contexts(ids, counts)
         pair, which = np.unique(one * (self.members + 1) + two, return_inverse=True)
         seen = context[pair // (self.members + 1)] * context[self.top - 2] + context[pair % (self.members + 1)] * context[self.top - 1]
@@ -155,20 +174,28 @@ class ClassModel:
 
 
 def _pull(x: np.ndarray) -> np.ndarray:
-    """How far a token's score is from telling it from noise, 0 to 1."""
-    return 1 / (1 + np.exp(np.clip(x, -20, 20)))
+    """How far a token's score is from telling it from noise, 0 to 1, written over the scores."""
+    np.exp(np.clip(x, -20, 20, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _log_totals(seen: np.ndarray, target: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Logarithm of the sum of all targets' exponential scores, for each context."""
+    weights = np.concatenate((target.T, bias[None])) * np.float32(np.log2(np.e))
+    seen = np.concatenate((seen, np.ones((len(seen), 1), np.float32)), axis=1)
+    ones = np.ones(len(target), np.float32)
+    score = np.empty((min(SCORED, len(seen)), len(target)), np.float32)  # one buffer for all blocks
     total = np.empty(len(seen), np.float32)
-    for k in range(0, len(seen), SCORED):
-        score = seen[k: k + SCORED] @ target.T
-        score += bias
-        top = score.max(axis=1)
-        score -= top[:, None]
-        total[k: k + SCORED] = top + np.log(np.exp(score, out=score).sum(axis=1))
-    return total
+    with np.errstate(over="ignore", divide="ignore"):
+        for k in range(0, len(seen), SCORED):
+            block = seen[k: k + SCORED]
+            part = np.matmul(block, weights, out=score[:len(block)])
+            total[k: k + SCORED] = np.log2(np.exp2(part, out=part) @ ones)
+    for k in np.flatnonzero(~np.isfinite(total)):  # too large or small for the plain sum
+        part = seen[k] @ weights
+        total[k] = part.max() + np.log2(np.exp2(part - part.max()).sum())
+    return total * np.float32(np.log(2))
 
 
 def _member_ids(own: np.ndarray, hashes: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -208,12 +235,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counted = training.mapInArrow(count, "token bigint, ending bigint, n bigint")
     counts = stored(counted.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("c")), "counts")
     n_all, v_all = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    is_own = (F.col("c") >= LEAST_COUNT) | (F.col("token") == int(END))
+    least = max(LEAST_COUNT, OWN_SHARE * n_all)
+    is_own = (F.col("c") >= least) | (F.col("token") == int(END))
     known = counts.where(is_own | (F.col("c") >= max(2, COMMON_SHARE * n_all))).toArrow().sort_by("token")
     token, ending, c = (known[name].to_numpy() for name in ("token", "ending", "c"))
     if not len(token):
         token, ending, c = np.array([int(END)]), np.array([0]), np.array([0])
-    mine = (c >= LEAST_COUNT) | (token == int(END))
+    mine = (c >= least) | (token == int(END))
     own = token[mine]
     splits = 1 + len(own) // (ENDING_CLASSES * CLASS_WORDS)
     rest = np.zeros((ENDING_CLASSES * splits, 2))
@@ -237,18 +265,28 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 seen += len(hashes)
         if not seen:
             return
-        met = np.flatnonzero((model.squares > 1).any(axis=1))
-        table = model.table[met].astype(float)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(met), pa.array(np.full(len(table), float(seen))), *(pa.array(c) for c in table.T)],
-            ["part", "seen", *columns])
-
-    columns = [f"p{k}" for k in range(2 * SIZE + 1)]
-    fitted = training.mapInArrow(train, ", ".join(["part bigint", "seen double", *(f"{c} double" for c in columns)]))
-    weighted = fitted.groupBy("part").agg(*[(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).alias(c) for c in columns])
-    table = weighted.toArrow()
+        met = (model.squares[0] > 1).any(axis=1) | (model.squares[1] > 1).any(axis=1)
+        rows = np.concatenate((np.where(met, seen, 0)[:, None], model.table), axis=1).astype(np.float32)
+        blocks = [rows[k: k + BLOCK].tobytes() for k in range(0, len(rows), BLOCK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int64()), pa.array(blocks, pa.binary())], ["block", "rows"])
+
+    def average(copies: pa.Table) -> pa.Table:
+        total = 0.0
+        for rows in copies.column("rows"):
+            rows = np.frombuffer(rows.as_buffer(), np.float32).reshape(-1, 2 * SIZE + 2).astype(float)
+            rows[:, 1:] *= rows[:, :1]
+            total = total + rows
+        total[:, 1:] /= np.maximum(total[:, :1], 1)
+        return pa.table({"block": copies.column("block")[:1], "rows": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
     model = ClassModel(noise, group=group)
-    model.table[table["part"].to_numpy()] = np.stack([table[c].to_numpy() for c in columns], axis=1)
+    copies = max(1, int(n_all / (TOKENS_PER_ROW * len(model.context))))
+    fitted = training.coalesce(copies).mapInArrow(train, "block bigint, rows binary")
+    blocks = fitted.groupBy("block").applyInArrow(average, "block bigint, rows binary").toArrow().sort_by("block")
+    if len(blocks):
+        table = np.frombuffer(b"".join(blocks.column("rows").to_pylist()), np.float32).reshape(-1, 2 * SIZE + 2)
+        met = table[:, 0] > 0
+        model.context[met], model.target[met] = table[met, 1: SIZE + 1], table[met, SIZE + 1:]
     model = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
