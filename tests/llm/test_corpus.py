@@ -150,6 +150,16 @@ def test_near_duplicates_equal_brute_force(documents):
     assert jaccard.near_duplicate_groups(documents([])).count() == 0
 
 
+def test_sets_of_exact_copies_are_not_compared(documents, monkeypatch):
+    compared = []
+    search = jaccard._links_in_groups
+    monkeypatch.setattr(jaccard, "_links_in_groups", lambda sets, groups: compared.append(sets.count()) or search(sets, groups))
+    rows = [(i, prose(200, 41 + i % 4)) for i in range(32)]
+    got = jaccard.near_duplicate_groups(documents(rows).repartition(8, "doc_id")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, i % 4) for i in range(32)}
+    assert compared == [0]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(documents, spark):
     other, third = prose(200, 31), prose(200, 32)
     rows = [(1, BASE), (5, other), (5, BASE + " more"), (7, third), (7, third + " more"), (7, third), (None, other), (None, BASE),
