@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from churnforge.operators.service import endpoint
 from churnforge.streaming.requests import write_once
 
+# Every micro-batch reads and writes all of the stream's state, so small log files share one.
+BYTES_PER_BATCH = 32 << 20
 KEYS = ("window_start", "environment", "endpoint")
 
 
