@@ -67,3 +67,9 @@ def test_search_widens_until_neighbours_are_unlikely_to_be_missed(noise):
     best = np.argsort(-(rows[:200] @ rows.T), axis=1)[:, :9]
     assert np.mean([len(set(a) & set(b)) / 9 for a, b in zip(which.tolist(), best.tolist())]) >= 0.95
     assert np.allclose(cosine, np.einsum("ij,ikj->ik", rows[:200], rows[which]), atol=1e-5)
+
+
+@pytest.mark.parametrize("missed", [0.03, 0.99])
+def test_no_neighbour_is_left_out(spark, missed):
+    rows = [(i, v.tolist(), "x", 1) for i, v in enumerate(np.random.default_rng(9).normal(size=(1500, 32)))]
+    assert set(_found(spark.createDataFrame(rows, SCHEMA), 10, missed)) == _brute(rows, 10)
