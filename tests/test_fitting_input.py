@@ -5,7 +5,7 @@ import pytest
 from churnforge.plans import datasets, modeling
 
 
-@pytest.mark.parametrize("job", [datasets.features_and_target_sets])
+@pytest.mark.parametrize("job", [datasets.features_and_target_sets, modeling.prepare_model_datasets])
 def test_customers_are_split_once(spark, small_dir, monkeypatch, job):
     rows = datasets.split_customers(spark, small_dir).localCheckpoint()
     seen = spark.sparkContext.accumulator(0)
