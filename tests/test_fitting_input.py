@@ -1,7 +1,8 @@
-"""Fitting reads its customers once."""
+"""Fitting reads its customers once and uses every core."""
 
 import pytest
 
+from churnforge.operators.train import fitting_partitions
 from churnforge.plans import datasets, modeling
 
 
@@ -19,3 +20,9 @@ def test_customers_are_split_once(spark, small_dir, monkeypatch, job):
     for module in (datasets, modeling):
         monkeypatch.setattr(module, "split_customers", lambda *_: counted)
     assert job(spark, small_dir).count() == rows.count() == seen.value
+
+
+def test_fitting_uses_the_cores_and_bounds_each_task():
+    assert fitting_partitions(0, 12) == fitting_partitions(20_000, 12) == 1
+    assert fitting_partitions(280_000, 12) == 12
+    assert fitting_partitions(17_000_000, 12) == 68
