@@ -1,13 +1,10 @@
 """Synthetic minority oversampling (SMOTE and ADASYN) with exact nearest neighbours.
 
-Nearest neighbours come from a grid search, not from all pairs. Identical
-points are first collapsed into one weighted entry, so a heavily repeated value
-costs one row. Cells shrink as points get denser, so that a cell holds a few of
-them at any size. Each query probes only the 3^d cells around its own; its k
-nearest are accepted once the k-th lies within the searched radius (any point
-outside the probed cube is farther than one cell width). Unresolved queries -
-isolated points - are probed again on a grid twice as coarse, until the cube
-covers every point. The result is exact and the work stays local.
+Nearest neighbours are searched in boxes, not among all pairs. Identical points are first
+collapsed into one weighted entry, so a heavily repeated value costs one row. Space is cut into
+boxes of about equally many entries. A query's own box tells how far its k nearest can be at most,
+and only boxes within that reach are searched then. The result is exact, each task compares the
+points of a few boxes, and only the neighbours found leave it.
 
 Synthetic rows are placed between a minority row and one of its neighbours at a
 hash-derived gap; categorical fields are copied from the seed row. Everything
@@ -16,9 +13,12 @@ is seeded by ids, so a run is reproducible and independent of partitioning.
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,8 +44,52 @@ def cell_width(points: int, k: int, dims: int) -> float:
     return 2.0 * min(1.0, k / max(points, 1)) ** (1.0 / dims)
 
 
+ENTRIES_PER_BOX = 1000
+SAMPLED_PER_BOX = 16
+DISTANCES_AT_ONCE = 1 << 20
+
+
+class Boxes:
+    """Space cut in halves again and again, so that each box holds about equally many points."""
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        self.depth = depth
+        self.axis = np.zeros((1 << depth) - 1, np.int64)
+        self.cut = np.zeros((1 << depth) - 1)
+        parts = {0: sample}
+        for node in range(len(self.axis)):
+            part = parts.pop(node)
+            if len(part):
+                self.axis[node] = np.argmax(np.ptp(part, axis=0))
+                values = np.sort(part[:, self.axis[node]])
+                middle = values[(len(values) - 1) // 2]
+                lower = values[values < values[-1]]  # a cut at the highest value would divide nothing
+                self.cut[node] = middle if middle < values[-1] or not len(lower) else lower[-1]
+            low = part[:, self.axis[node]] <= self.cut[node]
+            parts[2 * node + 1], parts[2 * node + 2] = part[low], part[~low]
+
+    def within(self, at: np.ndarray, reach: np.ndarray) -> list[np.ndarray]:
+        """The boxes within reach of each point; its own box alone at reach 0."""
+        point, node = np.arange(len(at)), np.zeros(len(at), np.int64)
+        for _ in range(self.depth):
+            x, cut = at[point, self.axis[node]], self.cut[node]
+            low, high = x - reach[point] <= cut, x + reach[point] > cut
+            point, node = (np.concatenate((point[low], point[high])),
+                           np.concatenate((2 * node[low] + 1, 2 * node[high] + 2)))
+        order = np.argsort(point, kind="stable")
+        return np.split(node[order], np.cumsum(np.bincount(point, minlength=len(at)))[:-1])
+
+
+def _distances(queries: pa.Table, entries: pa.Table, coords: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """Distances of some queries at a time to all entries, with the first query's number."""
+    step = max(1, DISTANCES_AT_ONCE // max(1, entries.num_rows))
+    pairs = [(queries[c].to_numpy(), entries[f"n_{c}"].to_numpy()) for c in coords]
+    for start in range(0, queries.num_rows, step):
+        yield start, np.sqrt(sum((at[start:start + step, None] - to) ** 2 for at, to in pairs))
+
+
 def nearest(queries: DataFrame, points: DataFrame, coords: Sequence[str], k: int,
-            extra: Sequence[str] = (), max_levels: int = 60) -> DataFrame:
+            extra: Sequence[str] = ()) -> DataFrame:
     """The k nearest point units of each query, exactly (Euclidean).
 
     ``queries`` holds qkey, coords and ``self_extra`` values used to exclude the
@@ -54,53 +98,58 @@ def nearest(queries: DataFrame, points: DataFrame, coords: Sequence[str], k: int
     how many of its identical units count (``take``), summing to k per query.
     """
     work_root(points.sparkSession)
-    entries = _entries(points, coords, extra).checkpoint()
-    ext = list(extra)
-    dims = len(coords)
-    offsets = list(itertools.product((-1, 0, 1), repeat=dims))
-    todo = queries.checkpoint()
-    done = []
-    width = cell_width(entries.count(), k, dims)
-    for _ in range(max_levels):
-        cells_e = entries.select(*[F.floor(F.col(c) / width).cast("long").alias(f"_c{i}") for i, c in enumerate(coords)],
-                                 *[F.col(c).alias(f"n_{c}") for c in coords],
-                                 *[F.col(e).alias(f"n_{e}") for e in ext], "w")
-        probe = F.explode(F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])).alias("_off")
-        probes = todo.select("*", probe).select(
-            "*", *[(F.floor(F.col(c) / width).cast("long") + F.col("_off")[i]).alias(f"_c{i}")
-                   for i, c in enumerate(coords)])
-        cand = probes.join(cells_e, [f"_c{i}" for i in range(dims)])
-        dist = F.sqrt(sum((F.col(c) - F.col(f"n_{c}")) ** 2 for c in coords))
-        own = F.lit(True)
-        for c in coords:
-            own = own & (F.col(c) == F.col(f"n_{c}"))
-        for e in ext:
-            own = own & F.col(f"self_{e}").eqNullSafe(F.col(f"n_{e}"))
-        cand = cand.select("qkey", *[f"n_{c}" for c in coords], *[f"n_{e}" for e in ext],
-                           dist.alias("distance"),
-                           (F.col("w") - F.when(own, 1).otherwise(0)).alias("units"))
-        cand = cand.where(F.col("units") > 0)
-        order = Window.partitionBy("qkey").orderBy("distance", *[f"n_{c}" for c in coords],
-                                                   *[f"n_{e}" for e in ext])
-        before = F.coalesce(F.sum("units").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        ranked = cand.select("*", before.alias("_before")).where(F.col("_before") < k)
-        ranked = ranked.select("*", F.least(F.col("units"), F.lit(k) - F.col("_before")).alias("take"))
-        status = ranked.groupBy("qkey").agg(F.sum("take").alias("_got"), F.max("distance").alias("_far"))
-        # Each level's results and the unresolved queries are checkpointed, so
-        # the plan of the next level does not carry the previous ones.
-        resolved = ranked.join(status.where((F.col("_got") >= k) & (F.col("_far") < width))
-                               .select("qkey"), "qkey", "left_semi").checkpoint()
-        done.append(resolved.drop("_before", "units"))
-        todo = todo.join(resolved.select("qkey").distinct(), "qkey", "left_anti").checkpoint()
-        if todo.isEmpty():
-            break
-        width *= 2
-    else:
+    near = [*[f"n_{c}" for c in coords], *[f"n_{e}" for e in extra]]
+    entries = _entries(points.dropna(subset=list(coords)), coords, extra).toDF(*near, "w").checkpoint()
+    count, units = entries.agg(F.count(F.lit(1)), F.sum("w")).first()
+    if (units or 0) < k:
         raise ValueError(f"some rows have fewer than {k} neighbours")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+    depth = max(0, math.ceil(math.log2(count / ENTRIES_PER_BOX)))
+    share = min(1.0, SAMPLED_PER_BOX * 2 ** depth / count)
+    sample = entries.select(*near[:len(coords)]).sample(share, seed=42).toPandas() if depth else pd.DataFrame(columns=near[:len(coords)])
+    boxes = Boxes(sample.to_numpy(float), depth)
+
+    @F.pandas_udf("array<bigint>")
+    def within(reach: pd.Series, *at: pd.Series) -> pd.Series:
+        return pd.Series(boxes.within(np.column_stack(at).astype(float), reach.to_numpy(float)))
+
+    def with_reach(entries: pa.Table, queries: pa.Table) -> pa.Table:
+        reach = np.full(queries.num_rows, np.inf)
+        if entries.num_rows > k:  # one more than k, as the query's own entry may be among them
+            for start, far in _distances(queries, entries, coords):
+                reach[start:start + len(far)] = np.partition(far, k, axis=1)[:, k]
+        return queries.append_column("reach", pa.array(reach * (1 + 1e-9) + 1e-12))
+
+    def in_reach(entries: pa.Table, queries: pa.Table) -> pa.Table:
+        query, entry = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for start, far in _distances(queries, entries, coords):
+            i, j = np.nonzero(far <= queries["reach"].to_numpy()[start:start + len(far), None])
+            query.append(i + start)
+            entry.append(j)
+        found, others = queries.take(pa.array(np.concatenate(query))), entries.take(pa.array(np.concatenate(entry)))
+        for name in (*near, "w"):
+            found = found.append_column(name, others[name])
+        return found
+
+    def fields(frame: DataFrame) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in frame.dtypes)
+
+    boxed = entries.withColumn("box", F.explode(within(F.lit(0.0), *near[:len(coords)]))).groupBy("box")
+    asked = queries.withColumn("box", F.explode(within(F.lit(0.0), *coords)))
+    asked = boxed.cogroup(asked.groupBy("box")).applyInArrow(with_reach, f"{fields(asked)}, reach double")
+    asked = asked.withColumn("box", F.explode(within("reach", *coords)))
+    cand = boxed.cogroup(asked.groupBy("box")).applyInArrow(in_reach, f"{fields(asked)}, {fields(entries)}")
+
+    own = F.lit(True)
+    for c in coords:
+        own = own & (F.col(c) == F.col(f"n_{c}"))
+    for e in extra:
+        own = own & F.col(f"self_{e}").eqNullSafe(F.col(f"n_{e}"))
+    cand = cand.select("qkey", *near, F.sqrt(sum((F.col(c) - F.col(f"n_{c}")) ** 2 for c in coords)).alias("distance"),
+                       (F.col("w") - F.when(own, 1).otherwise(0)).alias("units")).where("units > 0")
+    order = Window.partitionBy("qkey").orderBy("distance", *near)
+    before = F.coalesce(F.sum("units").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = cand.select("*", before.alias("_before")).where(F.col("_before") < k)
+    return ranked.select("qkey", *near, "distance", F.least(F.col("units"), F.lit(k) - F.col("_before")).alias("take")).checkpoint()
 
 
 def _standardised(train: DataFrame, numeric: Sequence[str]) -> tuple[DataFrame, dict, dict]:

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from churnforge.operators import oversample
 from churnforge.operators.oversample import adasyn, cell_width, nearest, smote
 
 
@@ -64,3 +65,17 @@ def test_adasyn_seeds_only_rows_with_majority_neighbours(spark):
     assert {int(r["source_customer"][1:]) // 10 for r in made} == {1}
     assert all(r["label"] == 1 and r["MonthlyCharges"] == 50.0 for r in made)
     assert abs(len(made) - 70) <= 10                     # each row's share is rounded
+
+
+def test_neighbours_in_other_boxes_are_found(spark, monkeypatch):
+    monkeypatch.setattr(oversample, "ENTRIES_PER_BOX", 20)
+    rng = np.random.default_rng(8)
+    pts = np.concatenate([rng.normal(size=(300, 2)).round(1), rng.integers(0, 6, (200, 2)) * 0.5, [[40.0, -9.0]]])
+    df = spark.createDataFrame([(f"q{i}", float(a), float(b)) for i, (a, b) in enumerate(pts)], "qkey string, a double, b double")
+    far = np.sqrt(((pts[:, None] - pts) ** 2).sum(axis=2))
+    np.fill_diagonal(far, np.inf)
+    found = {}
+    for r in nearest(df, df.select("a", "b"), ["a", "b"], 5).collect():
+        found.setdefault(r["qkey"], []).extend([r["distance"]] * r["take"])
+    for i, want in enumerate(np.sort(far, axis=1)[:, :5]):
+        assert np.allclose(sorted(found[f"q{i}"]), want, atol=1e-12)
