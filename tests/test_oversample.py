@@ -79,3 +79,13 @@ def test_neighbours_in_other_boxes_are_found(spark, monkeypatch):
         found.setdefault(r["qkey"], []).extend([r["distance"]] * r["take"])
     for i, want in enumerate(np.sort(far, axis=1)[:, :5]):
         assert np.allclose(sorted(found[f"q{i}"]), want, atol=1e-12)
+
+
+def test_boxes_hold_equal_shares_and_reach_all_near_points():
+    points = np.random.default_rng(4).normal(size=(4000, 3)) ** 3
+    boxes = oversample.Boxes(points, 5)
+    own = np.concatenate(boxes.within(points, np.zeros(4000)))
+    assert np.bincount(own)[-32:].min() >= 120 and np.bincount(own)[-32:].max() <= 130
+    reached = boxes.within(points[:50], np.full(50, 0.7))
+    near = np.sqrt(((points[:50, None] - points) ** 2).sum(axis=2)) <= 0.7
+    assert all(set(own[near[i]]) <= set(reached[i]) for i in range(50))
