@@ -1,7 +1,9 @@
 """Fitting reads its customers once and uses every core."""
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
+from churnforge.operators import train
 from churnforge.operators.train import fitting_partitions
 from churnforge.plans import datasets, modeling
 
@@ -26,3 +28,13 @@ def test_fitting_uses_the_cores_and_bounds_each_task():
     assert fitting_partitions(0, 12) == fitting_partitions(20_000, 12) == 1
     assert fitting_partitions(280_000, 12) == 12
     assert fitting_partitions(17_000_000, 12) == 68
+
+
+def test_forests_are_grown_on_every_core(spark, small_dir, monkeypatch):
+    seen, fit, forest = [], RandomForestClassifier.fit, train.forest
+    monkeypatch.setattr(train, "LEAST_ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(train, "forest", lambda: forest(num_trees=2, max_depth=2))
+    monkeypatch.setattr(RandomForestClassifier, "fit",
+                        lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    modeling.importance_selection(spark, small_dir).collect()
+    assert seen == [spark.sparkContext.defaultParallelism]
