@@ -1,7 +1,9 @@
 """Fitting reads its customers once and uses every core."""
 
+import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from churnforge.operators import train
 from churnforge.operators.train import fitting_partitions
@@ -38,3 +40,26 @@ def test_forests_are_grown_on_every_core(spark, small_dir, monkeypatch):
                         lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
     modeling.importance_selection(spark, small_dir).collect()
     assert seen == [spark.sparkContext.defaultParallelism]
+
+
+def test_large_forests_grow_side_by_side_into_one_model(spark, tmp_path, monkeypatch):
+    assert train.forest_parts(300, 20_000, 12) == 1
+    assert train.forest_parts(300, 280_000, 12) == 6
+    assert train.forest_parts(300, 17_000_000, 12) == 1
+
+    fits, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(train, "LEAST_ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: fits.append(fit(self, rows)) or fits[-1])
+    numbers = spark.range(400).selectExpr("double(id % 2) label", "1.0 weight", "double(id % 7) a", "double((id + id % 2) % 5) b")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(numbers).cache()
+    model = train.fit_classifier(train.forest(num_trees=25, max_depth=3), rows)
+    assert sorted(f.getNumTrees for f in fits) == [12, 13] and model.getNumTrees == len(model.trees) == 25
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in model.trees}) > 13
+
+    def chances(forest):
+        return np.array([r["probability"].toArray() for r in forest.transform(rows).orderBy("a", "b", "label").collect()])
+
+    expected = sum(chances(f) * f.getNumTrees for f in fits) / 25
+    assert np.allclose(chances(model), expected, atol=1e-12)
+    model.save(f"{tmp_path}/forest")
+    assert np.array_equal(chances(RandomForestClassificationModel.load(f"{tmp_path}/forest")), chances(model))
