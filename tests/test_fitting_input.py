@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from churnforge.operators import train
@@ -63,3 +63,13 @@ def test_large_forests_grow_side_by_side_into_one_model(spark, tmp_path, monkeyp
     assert np.allclose(chances(model), expected, atol=1e-12)
     model.save(f"{tmp_path}/forest")
     assert np.array_equal(chances(RandomForestClassificationModel.load(f"{tmp_path}/forest")), chances(model))
+
+
+def test_a_boosted_model_is_cut_as_if_fitted_for_fewer_rounds(spark, tmp_path):
+    numbers = spark.range(300).selectExpr("double(id % 3 = 0) label", "1.0 weight", "double(id % 7) a", "double(id % 12) b")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(numbers.coalesce(1)).cache()
+    long, short = (train.boosted(maxIter=n, maxDepth=2).fit(rows) for n in (5, 3))
+    train.first_rounds(long, 3).save(f"{tmp_path}/cut")
+    cut = GBTClassificationModel.load(f"{tmp_path}/cut")
+    assert cut.getNumTrees == cut.getMaxIter() == 3
+    assert cut.transform(rows).select("probability").collect() == short.transform(rows).select("probability").collect()
